@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import joined_items
 from tillroll.operators import candidates as cand
-from tillroll.operators import counting, support, transactions
+from tillroll.operators import counting, support, transactions, validation
 from tillroll.plans.miner import BasketMiner
 from tillroll.plans.mining_job import run_mining_job
 from tillroll.session import new_work_dir
@@ -191,6 +191,17 @@ def apriori_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return counting.frequent_itemsets(tx, threshold, BASKET_TEXT_KEYS)
 
 
+def basket_text_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of every exported line; tab or CR lines are copied to a quarantine table.
+
+    The quarantine only sets lines aside: mining still reads every line.
+    """
+    raw = read_table(spark, root, "basket_text")
+    publish(validation.basket_text_quarantine(raw), new_work_dir(spark, "basket_text_quarantine"),
+            "parquet")
+    return validation.basket_text_profile(raw)
+
+
 # ---------------------------------------------------------------------------
 # Whole runs
 
@@ -356,3 +367,13 @@ fis(k, items, last, support) AS (
     GROUP BY f.k, f.items, l.item
     HAVING count(*) >= (SELECT min_count FROM th))
 SELECT k::INT AS k, items, support FROM fis"""
+BASKET_TEXT_VALIDATION_SQL = """WITH g AS (
+    SELECT file_name, line_no, count(*)::INT AS copies, any_value(line) AS line
+    FROM basket_text GROUP BY file_name, line_no),
+t AS (SELECT *, list_filter(string_split(line, ' '), lambda x: x <> '') AS items FROM g)
+SELECT file_name, line_no, copies, len(items)::INT AS n_items, len(items) = 0 AS is_blank,
+       contains(line, chr(9)) AS has_tab, contains(line, chr(13)) AS has_cr,
+       len(list_distinct(items)) < len(items) AS has_repeat,
+       regexp_matches(line, '[^\x00-\x7F]') AS has_non_ascii,
+       contains(line, chr(9)) OR contains(line, chr(13)) AS quarantined
+FROM t"""
