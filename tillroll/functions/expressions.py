@@ -33,7 +33,10 @@ def min_count_from_support(n_txn: str | Column, min_support: float) -> Column:
     multiplied by the double support and truncated: 100 transactions at 0.29
     give 28, and 16,777,217 at 1.0 give 16,777,216.
     """
-    widened = _col(n_txn).cast("float").cast("double")
+    # Through double first: Catalyst would drop a float step taken straight
+    # from a long (it treats long -> float -> double as one widening cast).
+    # long -> double is exact below 2**53, and double -> float is kept.
+    widened = _col(n_txn).cast("double").cast("float").cast("double")
     return F.floor(widened * F.lit(float(min_support)).cast("double")).cast("bigint")
 
 
