@@ -21,10 +21,11 @@ def basket_text_transactions(basket_text: DataFrame) -> DataFrame:
 
     Rows repeated whole are re-deliveries of one line and count once. The line
     is split on the space character only (see ``tokenize``); a blank line is
-    still a transaction, with no items.
+    still a transaction, with no items. Copies are identical rows, so the
+    de-duplication is a plain ``distinct`` (a hash aggregate that combines
+    copies before the shuffle).
     """
-    lines = (basket_text.groupBy(*BASKET_TEXT_KEYS)
-             .agg(F.any_value("line").alias("line")))
+    lines = basket_text.select(*BASKET_TEXT_KEYS, "line").distinct()
     return lines.select(*BASKET_TEXT_KEYS, tokenize("line").alias("items"))
 
 
