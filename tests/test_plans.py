@@ -40,8 +40,11 @@ def test_prune_and_encode_do_not_shuffle_transactions(spark, data_dir):
     tx = basket_text_transactions(read_table(spark, f"{data_dir}/sf0.001", "basket_text"))
     miner = BasketMiner(tx, BASKET_TEXT_KEYS, 0.05)
     plan = plan_of(miner.encoded)
-    # One exchange: the de-duplication of re-delivered lines. The dictionary is broadcast.
-    assert plan.count("Exchange hashpartitioning") == 1
+    # At most the de-duplication of re-delivered lines shuffles; the dictionary is broadcast.
+    import re
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert all(re.fullmatch(r"file_name#\d+, line_no#\d+L, line#\d+, \d+", k) for k in keys)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastExchange" in plan
 
 

@@ -78,6 +78,30 @@ def item_counts(tx: DataFrame, distinct: bool = False) -> DataFrame:
     return exploded.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("support"))
 
 
+def item_counts_with_total(tx: DataFrame, distinct: bool = False) -> DataFrame:
+    """Item counts and the transaction count from one pass over the transactions.
+
+    Every transaction adds one null marker next to its items, so the group of
+    the null item counts the transactions. Use ``split_counts`` to separate
+    the two.
+    """
+    items = F.array_distinct("items") if distinct else F.col("items")
+    present = F.filter(items, lambda x: x.isNotNull())
+    marked = F.concat(present, F.array(F.lit(None).cast("string")))
+    exploded = tx.select(F.explode(marked).alias("item"))
+    return exploded.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("support"))
+
+
+def split_counts(counts_with_total: DataFrame, min_support) -> tuple[DataFrame, DataFrame]:
+    """``(item_counts, threshold)`` from the output of ``item_counts_with_total``."""
+    support = validate_support(min_support)
+    marker = counts_with_total.where(F.col("item").isNull())
+    n_txn = F.coalesce(F.sum("support"), F.lit(0)).cast("bigint")
+    threshold = marker.agg(n_txn.alias("n_txn")).select(
+        "n_txn", min_count_from_support("n_txn", support).alias("min_count"))
+    return counts_with_total.where(F.col("item").isNotNull()), threshold
+
+
 def frequent_items(counts: DataFrame, threshold: DataFrame) -> DataFrame:
     """Items whose support reaches the threshold, inclusive: the set F1."""
     bound = F.broadcast(threshold.select("min_count"))
@@ -86,6 +110,12 @@ def frequent_items(counts: DataFrame, threshold: DataFrame) -> DataFrame:
             .select("item", "support"))
 
 
+def frequent_items_of(tx: DataFrame, min_support) -> DataFrame:
+    """F1 of a transactions table in one pass: counts and threshold from one aggregate."""
+    counts, threshold = split_counts(item_counts_with_total(tx), min_support)
+    return frequent_items(counts, threshold)
+
+
 def grouped_thresholds(groups: DataFrame, group_cols: list[str], min_support) -> DataFrame:
     """Per group ``(n_txn, min_count)`` with the truncating threshold rule.
 

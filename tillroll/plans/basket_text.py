@@ -68,8 +68,7 @@ def item_basket_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def frequent_items(spark: SparkSession, root: str) -> DataFrame:
     """Items whose occurrence count reaches the 5% threshold (F1)."""
-    tx = transactions_of(spark, root)
-    return support.frequent_items(support.item_counts(tx), support.support_threshold(tx, MIN_SUPPORT))
+    return support.frequent_items_of(transactions_of(spark, root), MIN_SUPPORT)
 
 
 def textbook_frequent_items(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,13 @@
 threshold, item counts, frequent items and their dictionary, pruned and
 encoded transactions, weighted patterns, length histogram, feasible lengths,
 the size bound and the candidates. Each stage is built once, on first use.
-Small stages that several others read (the threshold, the frequent items,
-the patterns) are checkpointed to the shared folder, so the input is scanned
-once per stage that truly needs it and a lost executor never forces a rerun
-from the raw data. Only a handful of numbers (m, the bound) reach the driver.
+The transactions are read by exactly two passes: one aggregate gives the
+item counts and the transaction count together, and one pass prunes and
+encodes them into weighted patterns. The transactions are persisted between
+the two, and the small stages that several others read (counts, threshold,
+frequent items, patterns) are checkpointed to the shared folder, so a lost
+executor never forces a rerun from the raw data. Only a handful of numbers
+(m, the bound) reach the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +39,9 @@ class BasketMiner:
                  vocab_limit: int = DEFAULT_VOCAB_LIMIT,
                  max_candidates: int = cand.DEFAULT_MAX_CANDIDATES):
         self.min_support = support.validate_support(min_support)
-        self.tx = tx
+        # The transactions are read by two passes (counting, then pruning and
+        # encoding); keeping them on the executors avoids building them twice.
+        self.tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
         self.keys = list(keys)
         self.max_len = max_len
         self.vocab_limit = vocab_limit
@@ -43,9 +49,15 @@ class BasketMiner:
         self.spark = tx.sparkSession
         shared_dir(self.spark)
 
+    @cached_property
+    def counts_and_threshold(self) -> tuple[DataFrame, DataFrame]:
+        counted = support.item_counts_with_total(self.tx).checkpoint(eager=True)
+        counts, threshold = support.split_counts(counted, self.min_support)
+        return counts, threshold.checkpoint(eager=True)
+
     @cached_property
     def threshold(self) -> DataFrame:
-        return support.support_threshold(self.tx, self.min_support).checkpoint(eager=True)
+        return self.counts_and_threshold[1]
 
     @cached_property
     def threshold_values(self) -> tuple[int, int]:
@@ -54,7 +66,7 @@ class BasketMiner:
 
     @cached_property
     def item_counts(self) -> DataFrame:
-        return support.item_counts(self.tx)
+        return self.counts_and_threshold[0]
 
     @cached_property
     def frequent(self) -> DataFrame:

@@ -30,7 +30,7 @@ def baskets_of(spark: SparkSession, root: str, with_first_scan: bool = False) ->
 
 
 def _frequent(tx: DataFrame) -> DataFrame:
-    return support.frequent_items(support.item_counts(tx), support.support_threshold(tx, MIN_SUPPORT))
+    return support.frequent_items_of(tx, MIN_SUPPORT)
 
 
 def receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
