@@ -7,7 +7,9 @@
   its true count by at most T_task / (k + 1); summed over tasks the error is at
   most T / (k + 1). The task summaries are then added up by an ordinary
   aggregation over at most ``k`` rows per task.
-- ``approx_distinct``: HyperLogLog++ (``approx_count_distinct``).
+- ``approx_distinct``: a HyperLogLog sketch (``hll_sketch_agg``, one compact
+  binary buffer per task, merged on the way up). With 2^16 buckets the
+  relative standard error is about 0.4%.
 - ``approx_quantiles``: Greenwald-Khanna (``percentile_approx``).
 """
 
@@ -90,9 +92,10 @@ def approx_frequent_items(tx: DataFrame, min_support, relative_error: float = 0.
     return kept.select("item", F.col("est").cast("bigint").alias("est_support"))
 
 
-def approx_distinct(df: DataFrame, column: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct(df: DataFrame, column: str, lg_buckets: int = 16) -> DataFrame:
     """One row ``n_items``: estimated distinct non-null values of ``column``."""
-    return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("n_items"))
+    sketch = F.hll_sketch_agg(F.col(column), lg_buckets)
+    return df.agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("n_items"))
 
 
 def approx_quantiles(values: DataFrame, column: str, quantiles=(0.5, 0.9, 0.99),
