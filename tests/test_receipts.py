@@ -108,3 +108,14 @@ def test_basket_text_profile_flags(spark):
     assert got[3]["copies"] == 2 and got[3]["has_non_ascii"] and not got[3]["quarantined"]
     assert got[4]["is_blank"] and got[4]["n_items"] == 0
     assert sorted(r["line_no"] for r in validation.basket_text_quarantine(raw).collect()) == [1, 2]
+
+
+def test_months_do_not_depend_on_session_time_zone(spark, sf):
+    from tests.conftest import duck
+    expected = rows(duck(sf).execute(receipts.FREQUENT_ITEMS_BY_MONTH_SQL).fetchall())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        got = rows(receipts.frequent_items_by_month(spark, sf).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == expected

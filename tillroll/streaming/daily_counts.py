@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.functions import utc_date
 from tillroll.operators.changes import DELETE
 from tillroll.sources.schemas import RECEIPT_CHANGES
 
@@ -31,7 +32,7 @@ def daily_item_counts(changes: DataFrame, lateness: str = DEFAULT_LATENESS) -> D
         F.col("item").isNotNull())
     counted = items.groupBy(F.window("event_time", "1 day").alias("day"), "item").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_items"))
-    return counted.select(F.to_date(F.col("day.start")).alias("day"), "item", "n_items")
+    return counted.select(utc_date(F.col("day.start")).alias("day"), "item", "n_items")
 
 
 def start_daily_counts_stream(spark: SparkSession, source_dir: str, sink_dir: str,
