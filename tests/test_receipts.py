@@ -119,3 +119,26 @@ def test_months_do_not_depend_on_session_time_zone(spark, sf):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == expected
+
+
+def test_long_form_counts_equal_basket_counts_with_a_hot_receipt(spark):
+    import datetime as dt
+
+    from tillroll.operators import support
+    from tillroll.sources.baskets import receipt_line_items
+    t = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    rng = np.random.default_rng(7)
+    rows_ = []
+    for line in range(1, 1501):  # one receipt with a third of all lines
+        rows_.append((1, line, str(rng.integers(0, 8)), 1, 1, t))
+    for rid in range(2, 602):
+        for line in range(1, int(rng.integers(1, 6)) + 1):
+            code = None if rng.random() < 0.05 else str(rng.integers(0, 8))
+            rows_.append((rid, line, code, 1, 1, t))
+    rows_ += rows_[:40]  # re-delivered copies
+    lines = spark.createDataFrame(rows_, RECEIPT_LINES).repartition(6)
+    by_baskets = support.frequent_items_of(receipt_baskets(lines), 0.3)
+    by_lines = support.frequent_items_of_long(receipt_line_items(lines), ["receipt_id"], "item_code", 0.3)
+    assert rows(by_lines.collect()) == rows(by_baskets.collect())
+    plan = by_lines._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan and "collect_set" not in plan

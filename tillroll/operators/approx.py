@@ -6,7 +6,8 @@
   its memory is bounded whatever the data. An item's estimate falls short of
   its true count by at most T_task / (k + 1); summed over tasks the error is at
   most T / (k + 1). The task summaries are then added up by an ordinary
-  aggregation over at most ``k`` rows per task.
+  aggregation over at most ``k`` rows per task (each task also reports its
+  number of occurrences, under a null item).
 - ``approx_distinct``: a HyperLogLog sketch (``hll_sketch_agg``, one compact
   binary buffer per task, merged on the way up). With 2^16 buckets the
   relative standard error is about 0.4%.
@@ -27,8 +28,6 @@ from tillroll.operators.support import validate_support
 _SUMMARY_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("count", T.LongType()),
-    T.StructField("n_txn", T.LongType()),
-    T.StructField("total", T.LongType()),
 ])
 
 
@@ -39,11 +38,12 @@ def _misra_gries(k: int):
         import pyarrow.compute as pc
 
         counters = pd.Series(dtype="int64")
-        n_txn = 0
         total = 0
         for batch in batches:
-            n_txn += batch.num_rows
-            flat = pc.drop_null(pc.list_flatten(batch.column(0)))
+            column = batch.column(0)
+            if pa.types.is_list(column.type) or pa.types.is_large_list(column.type):
+                column = pc.list_flatten(column)
+            flat = pc.drop_null(column)
             total += len(flat)
             if len(flat) == 0:
                 continue
@@ -55,17 +55,30 @@ def _misra_gries(k: int):
                 cut = counters.nlargest(k + 1).iloc[-1]
                 counters = counters[counters > cut] - cut
         items = [str(i) for i in counters.index] + [None]
-        counts = counters.to_numpy().astype("int64").tolist() + [0]
-        yield pa.RecordBatch.from_pydict({
-            "item": pa.array(items, pa.string()),
-            "count": pa.array(counts, pa.int64()),
-            "n_txn": pa.array([None] * len(counters) + [n_txn], pa.int64()),
-            "total": pa.array([None] * len(counters) + [total], pa.int64()),
-        }, schema=pa.schema([("item", pa.string()), ("count", pa.int64()),
-                             ("n_txn", pa.int64()), ("total", pa.int64())]))
+        counts = counters.to_numpy().astype("int64").tolist() + [total]
+        yield pa.RecordBatch.from_pydict(
+            {"item": pa.array(items, pa.string()), "count": pa.array(counts, pa.int64())},
+            schema=pa.schema([("item", pa.string()), ("count", pa.int64())]))
     return summarize
 
 
+def _approx_frequent(values: DataFrame, n_txn: DataFrame, support: float,
+                     relative_error: float) -> DataFrame:
+    if not 0 < relative_error < 1:
+        raise ValueError("relative_error must lie between 0 and 1")
+    k = math.ceil(1.0 / relative_error)
+    summaries = values.mapInArrow(_misra_gries(k), _SUMMARY_SCHEMA)
+    added = summaries.groupBy("item").agg(F.sum("count").alias("est")).checkpoint(eager=True)
+    total = added.where(F.col("item").isNull()).select(F.col("est").alias("total"))
+    stats = total.crossJoin(n_txn).select(
+        min_count_from_support("n_txn", support).alias("min_count"),
+        (F.col("total").cast("double") * F.lit(relative_error)).alias("error"))
+    counts = added.where(F.col("item").isNotNull())
+    kept = counts.crossJoin(F.broadcast(stats)).where(
+        F.col("est") >= F.col("min_count") - F.col("error"))
+    return kept.select("item", F.col("est").cast("bigint").alias("est_support"))
+
+
 def approx_frequent_items(tx: DataFrame, min_support, relative_error: float = 0.001) -> DataFrame:
     """Frequent items by occurrence count with a counting error of at most e.
 
@@ -76,20 +89,16 @@ def approx_frequent_items(tx: DataFrame, min_support, relative_error: float = 0.
     Returns ``(item, est_support)``.
     """
     support = validate_support(min_support)
-    if not 0 < relative_error < 1:
-        raise ValueError("relative_error must lie between 0 and 1")
-    k = math.ceil(1.0 / relative_error)
-    summaries = tx.select("items").mapInArrow(_misra_gries(k), _SUMMARY_SCHEMA)
-    added = summaries.groupBy("item").agg(
-        F.sum("count").alias("est"), F.sum("n_txn").alias("n_txn"), F.sum("total").alias("total"))
-    added = added.checkpoint(eager=True)
-    stats = added.where(F.col("item").isNull()).select(
-        min_count_from_support("n_txn", support).alias("min_count"),
-        (F.col("total").cast("double") * F.lit(relative_error)).alias("error"))
-    counts = added.where(F.col("item").isNotNull())
-    kept = counts.crossJoin(F.broadcast(stats)).where(
-        F.col("est") >= F.col("min_count") - F.col("error"))
-    return kept.select("item", F.col("est").cast("bigint").alias("est_support"))
+    n_txn = tx.agg(F.count(F.lit(1)).cast("bigint").alias("n_txn"))
+    return _approx_frequent(tx.select("items"), n_txn, support, relative_error)
+
+
+def approx_frequent_items_long(items: DataFrame, txn_cols: list[str], item_col: str, min_support,
+                               relative_error: float = 0.001) -> DataFrame:
+    """``approx_frequent_items`` for transactions in long form (one row per item)."""
+    support = validate_support(min_support)
+    n_txn = items.select(*txn_cols).distinct().agg(F.count(F.lit(1)).cast("bigint").alias("n_txn"))
+    return _approx_frequent(items.select(item_col), n_txn, support, relative_error)
 
 
 def approx_distinct(df: DataFrame, column: str, lg_buckets: int = 16) -> DataFrame:

@@ -71,6 +71,21 @@ def overlay_baskets(baskets: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.select("receipt_id", items.alias("items"))
 
 
+def overlay_line_items(line_items: DataFrame, winners: DataFrame) -> DataFrame:
+    """``overlay_baskets`` in long form: ``(receipt_id, line_no, item_code)`` rows.
+
+    Lines of receipts the feed touches are dropped (an anti-join on the
+    receipt); each winning upsert adds one row per item, or a single row with
+    a null item when its basket is empty, so it still counts as a basket.
+    """
+    kept = line_items.join(winners.select("receipt_id"), "receipt_id", "left_anti")
+    upserts = winners.where(F.col("op").isNull() | (F.col("op") != DELETE))
+    added = upserts.select("receipt_id", F.posexplode_outer(clean_items("items")).alias(
+        "line_no", "item_code"))
+    return kept.select("receipt_id", "line_no", "item_code").unionByName(
+        added.select("receipt_id", F.col("line_no").cast("int"), "item_code"))
+
+
 class CurrentBasketTable:
     """A current-basket table keyed by ``receipt_id``, stored as per-batch winners."""
 

@@ -116,6 +116,45 @@ def frequent_items_of(tx: DataFrame, min_support) -> DataFrame:
     return frequent_items(counts, threshold)
 
 
+def long_counts_with_total(items: DataFrame, txn_cols: list[str], item_col: str) -> DataFrame:
+    """``item_counts_with_total`` for transactions in long form (one row per item occurrence).
+
+    ``items`` has the transaction key columns and ``item_col``; a transaction
+    whose rows all have a null item still counts (it has no items). The null
+    row of the result holds the number of distinct transactions.
+    """
+    counts = (items.where(F.col(item_col).isNotNull())
+              .groupBy(F.col(item_col).alias("item"))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("support")))
+    n_txn = items.select(*txn_cols).distinct().agg(F.count(F.lit(1)).cast("bigint").alias("support"))
+    return counts.unionByName(n_txn.select(F.lit(None).cast("string").alias("item"), "support"))
+
+
+def frequent_items_of_long(items: DataFrame, txn_cols: list[str], item_col: str,
+                           min_support) -> DataFrame:
+    """F1 of transactions in long form."""
+    counts, threshold = split_counts(long_counts_with_total(items, txn_cols, item_col), min_support)
+    return frequent_items(counts, threshold)
+
+
+def grouped_frequent_items_long(items: DataFrame, group_cols: list[str], txn_cols: list[str],
+                                item_col: str, min_support) -> DataFrame:
+    """``grouped_frequent_items`` for transactions in long form.
+
+    Every transaction must belong to one group. Counts group by item and by
+    transaction key only, so a transaction with very many rows is never
+    gathered into one task.
+    """
+    txns = items.select(*group_cols, *txn_cols).distinct()
+    thresholds = grouped_thresholds(txns.select(*group_cols), group_cols, min_support)
+    counts = (items.where(F.col(item_col).isNotNull())
+              .groupBy(*group_cols, F.col(item_col).alias("item"))
+              .agg(F.count(F.lit(1)).cast("bigint").alias("support")))
+    joined = counts.join(thresholds, list(group_cols))
+    return (joined.where(F.col("support") >= F.col("min_count"))
+            .select(*group_cols, "item", "support", "n_txn", "min_count"))
+
+
 def grouped_thresholds(groups: DataFrame, group_cols: list[str], min_support) -> DataFrame:
     """Per group ``(n_txn, min_count)`` with the truncating threshold rule.
 

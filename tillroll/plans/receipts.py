@@ -29,8 +29,12 @@ def baskets_of(spark: SparkSession, root: str, with_first_scan: bool = False) ->
     return bk.receipt_baskets(read_table(spark, root, "receipt_lines"), with_first_scan)
 
 
-def _frequent(tx: DataFrame) -> DataFrame:
-    return support.frequent_items_of(tx, MIN_SUPPORT)
+def line_items_of(spark: SparkSession, root: str) -> DataFrame:
+    return bk.receipt_line_items(read_table(spark, root, "receipt_lines"))
+
+
+def _frequent(line_items: DataFrame) -> DataFrame:
+    return support.frequent_items_of_long(line_items, ["receipt_id"], "item_code", MIN_SUPPORT)
 
 
 def receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -39,8 +43,12 @@ def receipt_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def receipt_frequent_items(spark: SparkSession, root: str) -> DataFrame:
-    """Items scanned often enough to reach 8% of the receipt baskets."""
-    return _frequent(baskets_of(spark, root))
+    """Items scanned often enough to reach 8% of the receipt baskets.
+
+    Counted from the distinct scanned lines directly (long form), which gives
+    the basket counts without assembling any basket.
+    """
+    return _frequent(line_items_of(spark, root))
 
 
 def region_of(region) -> F.Column:
@@ -50,20 +58,25 @@ def region_of(region) -> F.Column:
 
 def frequent_items_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Frequent items per shop region, each region with its own threshold."""
-    tx = baskets_of(spark, root)
+    items = line_items_of(spark, root)
     receipts = read_table(spark, root, "receipts").select("receipt_id", "shop_id")
     shops = read_table(spark, root, "shops").select("shop_id", "region")
-    located = tx.join(receipts, "receipt_id", "left").join(shops, "shop_id", "left")
+    located = items.join(receipts, "receipt_id", "left").join(shops, "shop_id", "left")
     regional = located.select(
-        F.coalesce(region_of(F.col("region")), F.lit(UNKNOWN_REGION)).alias("region"), "items")
-    return support.grouped_frequent_items(regional, ["region"], MIN_SUPPORT)
+        F.coalesce(region_of(F.col("region")), F.lit(UNKNOWN_REGION)).alias("region"),
+        "receipt_id", "item_code")
+    return support.grouped_frequent_items_long(regional, ["region"], ["receipt_id"], "item_code",
+                                               MIN_SUPPORT)
 
 
 def frequent_items_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Frequent items per calendar month (UTC) of each receipt's first scan."""
-    tx = baskets_of(spark, root, with_first_scan=True)
-    monthly = tx.select(F.date_format(utc_date("first_scan"), "yyyy-MM").alias("month"), "items")
-    return support.grouped_frequent_items(monthly, ["month"], MIN_SUPPORT)
+    lines = read_table(spark, root, "receipt_lines")
+    firsts = lines.groupBy("receipt_id").agg(
+        F.date_format(utc_date(F.min("scanned_at")), "yyyy-MM").alias("month"))
+    monthly = bk.receipt_line_items(lines).join(firsts, "receipt_id")
+    return support.grouped_frequent_items_long(monthly, ["month"], ["receipt_id"], "item_code",
+                                               MIN_SUPPORT)
 
 
 def frequent_items_with_names(spark: SparkSession, root: str) -> DataFrame:
@@ -98,13 +111,13 @@ def receipt_change_merge(spark: SparkSession, root: str) -> DataFrame:
 def current_basket_frequent_items(spark: SparkSession, root: str) -> DataFrame:
     """Frequent items at 8% over till baskets overlaid with the change feed."""
     winners = changes.winning_changes(read_table(spark, root, "receipt_changes"))
-    current = changes.overlay_baskets(baskets_of(spark, root), winners)
-    return _frequent(current)
+    return _frequent(changes.overlay_line_items(line_items_of(spark, root), winners))
 
 
 def approx_frequent_items(spark: SparkSession, root: str) -> DataFrame:
     """Frequent receipt items from bounded-memory summaries (error 0.1% of occurrences)."""
-    return approx.approx_frequent_items(baskets_of(spark, root), MIN_SUPPORT, APPROX_RELATIVE_ERROR)
+    return approx.approx_frequent_items_long(line_items_of(spark, root), ["receipt_id"], "item_code",
+                                             MIN_SUPPORT, APPROX_RELATIVE_ERROR)
 
 
 def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +127,8 @@ def approx_distinct_items(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_basket_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Median, 90th and 99th percentile of basket length (items, repeats counted)."""
-    sizes = baskets_of(spark, root).select(F.size("items").cast("int").alias("n_items"))
+    sizes = line_items_of(spark, root).groupBy("receipt_id").agg(
+        F.count("item_code").cast("int").alias("n_items"))
     found = approx.approx_quantiles(sizes, "n_items", QUANTILES)
     return found.select(F.col("q").cast("double").alias("q"), F.col("n_items").cast("int"))
 

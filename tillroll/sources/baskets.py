@@ -63,6 +63,17 @@ def receipt_baskets(receipt_lines: DataFrame, with_first_scan: bool = False) ->
     return grouped.select(*cols)
 
 
+def receipt_line_items(receipt_lines: DataFrame) -> DataFrame:
+    """The distinct scanned lines in long form: ``(receipt_id, line_no, item_code)``.
+
+    The same transactions as ``receipt_baskets`` without assembling any array:
+    counting queries group these rows by item or by receipt, so no receipt,
+    however many lines it has, is gathered into one task. Copies of a line are
+    identical rows and collapse in the partial aggregation of ``distinct``.
+    """
+    return receipt_lines.select("receipt_id", "line_no", "item_code").distinct()
+
+
 def part_size_baskets(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """One basket per order in ``lineitem``; items are the sizes of the parts.
 
