@@ -62,6 +62,24 @@ def pattern_counts(encoded: DataFrame, width: int) -> DataFrame:
                            "n_txn")
 
 
+def pattern_counts_long(items: DataFrame, txn_cols: Sequence[str], item_col: str,
+                        dictionary: ItemDictionary) -> DataFrame:
+    """``pattern_counts`` for transactions in long form (one row per item occurrence).
+
+    Each row is looked up in the dictionary, and each transaction's set of
+    positions is collected with ``collect_set``, whose partial aggregation
+    de-duplicates inside every task: a transaction sends at most m positions
+    per task through the shuffle and ends with at most m, however many rows it
+    has.
+    """
+    txn_cols = list(txn_cols)
+    entries = dictionary.entries.select(F.col("item").alias(item_col), "pos")
+    lookup = F.broadcast(entries) if dictionary.broadcastable else entries
+    located = items.select(*txn_cols, item_col).join(lookup, item_col)
+    sets = located.groupBy(*txn_cols).agg(F.array_sort(F.collect_set("pos")).alias("positions"))
+    return pattern_counts(sets, dictionary.size)
+
+
 def encode_candidates(candidates: DataFrame, width: int) -> DataFrame:
     """Add the ``bitmap`` of each candidate, with the transactions' positions."""
     return candidates.withColumn("bitmap", bitmap_from_positions("positions", width))

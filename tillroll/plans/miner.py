@@ -33,25 +33,43 @@ class BasketMiner:
 
     ``tx`` has ``items`` plus the key columns ``keys`` that identify a
     transaction. ``max_len`` 0 means the automatic bound.
+
+    ``long_items`` optionally gives the same transactions in long form (the
+    key columns and an ``item`` column, one row per occurrence). Counting and
+    patterns then read it instead of the baskets, so no transaction is ever
+    gathered into one task; ``tx`` may be None when no per-transaction result
+    (pruned or encoded baskets) is needed.
     """
 
-    def __init__(self, tx: DataFrame, keys: Sequence[str], min_support, max_len: int | None = 0,
-                 vocab_limit: int = DEFAULT_VOCAB_LIMIT,
-                 max_candidates: int = cand.DEFAULT_MAX_CANDIDATES):
+    def __init__(self, tx: DataFrame | None, keys: Sequence[str], min_support,
+                 max_len: int | None = 0, vocab_limit: int = DEFAULT_VOCAB_LIMIT,
+                 max_candidates: int = cand.DEFAULT_MAX_CANDIDATES,
+                 long_items: DataFrame | None = None):
         self.min_support = support.validate_support(min_support)
+        if tx is None and long_items is None:
+            raise ValueError("give the transactions as baskets, in long form, or both")
         # The transactions are read by two passes (counting, then pruning and
         # encoding); keeping them on the executors avoids building them twice.
-        self.tx = tx.persist(StorageLevel.MEMORY_AND_DISK)
+        source = long_items if long_items is not None else tx
+        self.long_items = long_items
+        self.tx = tx
+        self._source = source.persist(StorageLevel.MEMORY_AND_DISK)
+        if long_items is None:
+            self.tx = self._source
         self.keys = list(keys)
         self.max_len = max_len
         self.vocab_limit = vocab_limit
         self.max_candidates = max_candidates
-        self.spark = tx.sparkSession
+        self.spark = source.sparkSession
         shared_dir(self.spark)
 
     @cached_property
     def counts_and_threshold(self) -> tuple[DataFrame, DataFrame]:
-        counted = support.item_counts_with_total(self.tx).checkpoint(eager=True)
+        if self.long_items is not None:
+            counted = support.long_counts_with_total(self._source, self.keys, "item")
+        else:
+            counted = support.item_counts_with_total(self._source)
+        counted = counted.checkpoint(eager=True)
         counts, threshold = support.split_counts(counted, self.min_support)
         return counts, threshold.checkpoint(eager=True)
 
@@ -87,6 +105,8 @@ class BasketMiner:
 
     @cached_property
     def pruned(self) -> DataFrame:
+        if self.tx is None:
+            raise ValueError("pruned transactions need the baskets")
         return transactions.prune_transactions(self.tx, self.dictionary, self.keys)
 
     @cached_property
@@ -95,8 +115,12 @@ class BasketMiner:
 
     @cached_property
     def patterns(self) -> DataFrame:
-        pruned_positions = encoding.with_positions(self.pruned, self.dictionary, self.keys)
-        return encoding.pattern_counts(pruned_positions, self.m).checkpoint(eager=True)
+        if self.long_items is not None:
+            found = encoding.pattern_counts_long(self._source, self.keys, "item", self.dictionary)
+        else:
+            pruned_positions = encoding.with_positions(self.pruned, self.dictionary, self.keys)
+            found = encoding.pattern_counts(pruned_positions, self.m)
+        return found.checkpoint(eager=True)
 
     @cached_property
     def histogram(self) -> DataFrame:

@@ -94,3 +94,17 @@ def part_size_baskets(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     items = F.transform(F.filter("_lines", lambda s: s["item"].isNotNull()),
                         lambda s: s["item"])
     return grouped.select("l_orderkey", items.alias("items"))
+
+
+def part_size_line_items(lineitem: DataFrame, part: DataFrame) -> DataFrame:
+    """Order lines in long form: ``(l_orderkey, l_linenumber, item)``, item the part size as text.
+
+    One row per ``lineitem`` row (repeated rows stay, as repeats in the
+    basket); the item is null when the part or its size is unknown, and the
+    order still counts as a basket. Counting from these rows needs no basket
+    arrays at all.
+    """
+    lines = lineitem.select("l_orderkey", "l_partkey", "l_linenumber")
+    sizes = part.select(F.col("p_partkey"), F.col("p_size").cast("string").alias("item"))
+    joined = lines.join(sizes, lines["l_partkey"] == sizes["p_partkey"], "left")
+    return joined.select("l_orderkey", "l_linenumber", "item")
