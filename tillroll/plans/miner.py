@@ -49,13 +49,17 @@ class BasketMiner:
         if tx is None and long_items is None:
             raise ValueError("give the transactions as baskets, in long form, or both")
         # The transactions are read by two passes (counting, then pruning and
-        # encoding); keeping them on the executors avoids building them twice.
-        source = long_items if long_items is not None else tx
+        # encoding). Baskets are built through a shuffle, so they are kept on
+        # the executors rather than built twice; the long form is a plain
+        # column-pruned scan, which is cheaper to read again than to cache.
         self.long_items = long_items
-        self.tx = tx
-        self._source = source.persist(StorageLevel.MEMORY_AND_DISK)
-        if long_items is None:
-            self.tx = self._source
+        if long_items is not None:
+            source = long_items
+            self.tx = tx
+        else:
+            source = tx.persist(StorageLevel.MEMORY_AND_DISK)
+            self.tx = source
+        self._source = source
         self.keys = list(keys)
         self.max_len = max_len
         self.vocab_limit = vocab_limit
