@@ -104,3 +104,13 @@ def test_written_results_equal_the_standalone_queries(spark, data_dir):
     cands = basket_text.encode_candidates(spark, root).collect()
     assert sorted(by["candidates"]) == sorted((r["k"], " ".join(r["items"])) for r in cands)
     assert sorted(by["candidate_bitmaps"]) == sorted((r["k"], r["bitmap"]) for r in cands)
+
+
+def test_long_form_run_writes_the_same_lines(spark):
+    from pyspark.sql import functions as F
+    tx = basket_frame(spark, FIXTURE_A)
+    long_items = tx.select("line_no", F.explode_outer("items").alias("item"))
+    reference = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_basket_form"), 0.3))
+    got = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_long_form"), 0.3,
+                               long_items=long_items))
+    assert got == reference

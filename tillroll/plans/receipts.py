@@ -135,8 +135,10 @@ def approx_basket_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def receipt_mining_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole mining job over receipt baskets at 8% support."""
+    long_items = line_items_of(spark, root).withColumnRenamed("item_code", "item")
     return run_mining_job(baskets_of(spark, root), bk.RECEIPT_KEYS,
-                          new_work_dir(spark, "receipt_mining_run"), MIN_SUPPORT, 0)
+                          new_work_dir(spark, "receipt_mining_run"), MIN_SUPPORT, 0,
+                          long_items=long_items)
 
 
 # ---------------------------------------------------------------------------
