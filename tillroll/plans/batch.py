@@ -5,8 +5,9 @@ A request is rejected when its source is not ``basket_text`` or
 ``receipts``, its support is missing, NaN, infinite or negative, or its
 maximum length is missing. Each accepted run writes the full mining results
 under ``<output>/run_id=<id>``; a run that fails is reported as ``failed``
-and does not stop the others. The transactions of each source are
-materialized once and shared by all runs that read it.
+and does not stop the others. The transactions of each source (and, for
+receipts, the de-duplicated lines the counting reads) are checkpointed once
+and shared by all runs that read them.
 """
 
 from __future__ import annotations
@@ -46,9 +47,13 @@ def validate_requests(runs: DataFrame) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, root: str, source: str):
+    """``(baskets, keys, long form or None)`` of one source."""
     if source == "basket_text":
-        return bk.basket_text_transactions(read_table(spark, root, "basket_text")), bk.BASKET_TEXT_KEYS
-    return bk.receipt_baskets(read_table(spark, root, "receipt_lines")), bk.RECEIPT_KEYS
+        tx = bk.basket_text_transactions(read_table(spark, root, "basket_text"))
+        return tx, bk.BASKET_TEXT_KEYS, None
+    lines = read_table(spark, root, "receipt_lines")
+    long_items = bk.receipt_line_items(lines).withColumnRenamed("item_code", "item")
+    return bk.receipt_baskets(lines), bk.RECEIPT_KEYS, long_items
 
 
 def run_requests(spark: SparkSession, root: str, output_root: str) -> DataFrame:
@@ -59,8 +64,10 @@ def run_requests(spark: SparkSession, root: str, output_root: str) -> DataFrame:
     wanted = {r["source"] for r in checked if r["valid"]}
     inputs = {}
     for source in sorted(wanted):
-        tx, keys = _transactions(spark, root, source)
-        inputs[source] = (tx.checkpoint(eager=True), keys)
+        tx, keys, long_items = _transactions(spark, root, source)
+        if long_items is not None:
+            long_items = long_items.checkpoint(eager=True)
+        inputs[source] = (tx.checkpoint(eager=True), keys, long_items)
 
     summaries = []
     for request in checked:
@@ -68,10 +75,11 @@ def run_requests(spark: SparkSession, root: str, output_root: str) -> DataFrame:
         if not request["valid"]:
             summaries.append((run_id, REJECTED, None, None, None, None, None))
             continue
-        tx, keys = inputs[request["source"]]
+        tx, keys, long_items = inputs[request["source"]]
         out = f"{output_root.rstrip('/')}/run_id={run_id}"
         try:
-            job = MiningJob(tx, keys, out, request["min_support"], request["max_len"])
+            job = MiningJob(tx, keys, out, request["min_support"], request["max_len"],
+                            long_items=long_items)
             job.run()
             threshold = spark.read.parquet(job._state("threshold")).first()
             m = spark.read.parquet(job._state("frequent")).count()
