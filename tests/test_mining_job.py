@@ -114,3 +114,22 @@ def test_long_form_run_writes_the_same_lines(spark):
     got = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_long_form"), 0.3,
                                long_items=long_items))
     assert got == reference
+
+
+def test_write_results_round_trip(spark, tmp_path):
+    from tillroll.plans.miner import BasketMiner
+    from tillroll.sources.text_sink import write_results
+    miner = BasketMiner(basket_frame(spark, FIXTURE_A), ["line_no"], 0.3)
+    root = str(tmp_path / "results")
+    write_results(miner.tables(), root)
+    reference = lines(run_mining_job(basket_frame(spark, FIXTURE_A), ["line_no"],
+                                     new_work_dir(spark, "test_rt"), 0.3))
+    from tillroll.plans.mining_job import read_results
+    assert lines(read_results(spark, root)) == reference
+    typed = str(tmp_path / "typed")
+    write_results(miner.tables(), typed, fmt="parquet")
+    back = spark.read.parquet(f"{typed}/candidates")
+    assert sorted((r["k"], tuple(r["items"])) for r in back.collect()) == sorted(
+        (r["k"], tuple(r["items"])) for r in miner.candidates.collect())
+    with pytest.raises(Exception):
+        write_results(miner.tables(), root)

@@ -175,3 +175,16 @@ class BasketMiner:
         m_frame = self.frequent.agg(F.count(F.lit(1)).cast("bigint").alias("m"))
         stats = m_frame.crossJoin(self.bound_frame)
         return cand.candidate_count_estimate(stats)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The seven result tables of a mining run, ready for ``write_results``."""
+        candidates = self.encoded_candidates()
+        return {
+            "frequent_items": self.frequent,
+            "pruned": self.pruned,
+            "patterns": self.patterns,
+            "histogram": self.histogram,
+            "feasible": self.feasible,
+            "candidates": candidates.select("k", "items"),
+            "candidate_bitmaps": candidates.select("k", "bitmap"),
+        }
