@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import joined_items
 from tillroll.operators import candidates as cand
 from tillroll.operators import counting, support, transactions, validation
+from tillroll.plans.duckdb_sql import mining_run_lines_sql
 from tillroll.plans.miner import BasketMiner
 from tillroll.plans.mining_job import run_mining_job
 from tillroll.session import new_work_dir
@@ -376,3 +377,15 @@ SELECT file_name, line_no, copies, len(items)::INT AS n_items, len(items) = 0 AS
        regexp_matches(line, '[^\x00-\x7F]') AS has_non_ascii,
        contains(line, chr(9)) OR contains(line, chr(13)) AS quarantined
 FROM t"""
+BASKET_MINING_RUN_SQL = mining_run_lines_sql(_TX, MIN_SUPPORT)
+COUNT_AND_PRUNE_RUN_SQL = f"""WITH {_MINING},
+keyed AS (
+    SELECT *, list_sum(list_transform(items, lambda x: length(x)))::BIGINT::VARCHAR AS length_key
+    FROM pruned)
+SELECT 'frequent_items' AS result, item || chr(9) || support::VARCHAR AS line,
+       NULL::VARCHAR AS length_key, NULL::BIGINT AS row_order
+FROM f1
+UNION ALL
+SELECT 'pruned', array_to_string(items, ' '), length_key,
+       row_number() OVER (ORDER BY length_key, array_to_string(items, ' '), file_name, line_no)::BIGINT
+FROM keyed"""

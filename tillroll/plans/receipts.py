@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import utc_date
 from tillroll.operators import approx, changes, support, validation
+from tillroll.plans.duckdb_sql import mining_run_lines_sql
 from tillroll.plans.mining_job import run_mining_job
 from tillroll.session import new_work_dir
 from tillroll.sources import baskets as bk
@@ -220,3 +221,5 @@ cur AS (
     WHERE w.op IS NULL OR w.op <> 'delete'),
 {_frequent_sql('cur')}
 SELECT item, support FROM f1"""
+RECEIPT_MINING_RUN_SQL = mining_run_lines_sql(
+    _BASKETS + ",\ntx AS (SELECT receipt_id, items FROM baskets)", MIN_SUPPORT)
