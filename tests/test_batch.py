@@ -41,11 +41,11 @@ def test_batch_figures_match_independent_miners(spark, data_dir):
 def test_a_failing_run_does_not_stop_the_others(spark, data_dir, monkeypatch):
     root = f"{data_dir}/sf0.001"
     from tillroll.plans import mining_job
-    original = mining_job.MiningJob.__init__
+    unchanged_init = mining_job.MiningJob.__init__
 
     def tight(self, *args, **kwargs):
         kwargs["max_candidates"] = 100
-        original(self, *args, **kwargs)
+        unchanged_init(self, *args, **kwargs)
 
     monkeypatch.setattr(mining_job.MiningJob, "__init__", tight)
     got = {r["run_id"]: r["status"] for r in batch.run_requests(

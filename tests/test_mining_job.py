@@ -41,7 +41,7 @@ def test_fixture_a_written_results(spark):
 @pytest.mark.parametrize("stop_at", ["frequent_items", "pruned", "feasible", "candidates:2", "candidates:3"])
 def test_restart_gives_one_run(spark, stop_at):
     tx = basket_frame(spark, FIXTURE_A)
-    reference = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_ref"), 0.3))
+    expected = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_ref"), 0.3))
     out = new_work_dir(spark, "test_restart")
 
     def hook(name):
@@ -50,8 +50,8 @@ def test_restart_gives_one_run(spark, stop_at):
 
     with pytest.raises(Stop):
         MiningJob(tx, ["line_no"], out, 0.3, on_stage=hook).run()
-    assert lines(MiningJob(tx, ["line_no"], out, 0.3).run()) == reference
-    assert lines(MiningJob(tx, ["line_no"], out, 0.3).run()) == reference
+    assert lines(MiningJob(tx, ["line_no"], out, 0.3).run()) == expected
+    assert lines(MiningJob(tx, ["line_no"], out, 0.3).run()) == expected
 
 
 def test_no_feasible_length_still_succeeds(spark):
@@ -110,10 +110,10 @@ def test_long_form_run_writes_the_same_lines(spark):
     from pyspark.sql import functions as F
     tx = basket_frame(spark, FIXTURE_A)
     long_items = tx.select("line_no", F.explode_outer("items").alias("item"))
-    reference = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_basket_form"), 0.3))
+    expected = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_basket_form"), 0.3))
     got = lines(run_mining_job(tx, ["line_no"], new_work_dir(spark, "test_long_form"), 0.3,
                                long_items=long_items))
-    assert got == reference
+    assert got == expected
 
 
 def test_write_results_round_trip(spark, tmp_path):
@@ -122,10 +122,10 @@ def test_write_results_round_trip(spark, tmp_path):
     miner = BasketMiner(basket_frame(spark, FIXTURE_A), ["line_no"], 0.3)
     root = str(tmp_path / "results")
     write_results(miner.tables(), root)
-    reference = lines(run_mining_job(basket_frame(spark, FIXTURE_A), ["line_no"],
+    expected = lines(run_mining_job(basket_frame(spark, FIXTURE_A), ["line_no"],
                                      new_work_dir(spark, "test_rt"), 0.3))
     from tillroll.plans.mining_job import read_results
-    assert lines(read_results(spark, root)) == reference
+    assert lines(read_results(spark, root)) == expected
     typed = str(tmp_path / "typed")
     write_results(miner.tables(), typed, fmt="parquet")
     back = spark.read.parquet(f"{typed}/candidates")

@@ -233,7 +233,7 @@ def basket_mining_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the same tables
+# DuckDB SQL stating the same results over the same tables
 
 _TX = """tx AS (
     SELECT file_name, line_no,

@@ -143,7 +143,7 @@ def receipt_mining_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results
 
 _BASKETS = """baskets AS (
     SELECT receipt_id,
