@@ -161,3 +161,13 @@ def test_frequent_itemsets_are_candidates(spark, case):
         for combo in itertools.combinations(f1, k):
             if sum(1 for s in sets if set(combo) <= s) >= max(min_count, 1):
                 assert frozenset(combo) in cands
+
+
+def test_long_form_apriori_agrees(spark, case):
+    _, tx = case
+    threshold = support.support_threshold(tx, 0.05)
+    basket_form = counting.frequent_itemsets(tx, threshold, ["txn"])
+    long_items = tx.select("txn", F.explode_outer("items").alias("item"))
+    long_form = counting.frequent_itemsets_long(long_items, ["txn"], "item", 0.05)
+    as_set = lambda df: sorted((r["k"], tuple(r["items"]), r["support"]) for r in df.collect())
+    assert as_set(long_form) == as_set(basket_form)

@@ -17,8 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.dictionary import ItemDictionary, build_dictionary
-from tillroll.operators.encoding import with_positions
-from tillroll.operators.support import frequent_items, item_counts
+from tillroll.operators.encoding import pattern_counts_long, with_positions
+from tillroll.operators.support import (
+    frequent_items,
+    item_counts,
+    long_counts_with_total,
+    split_counts,
+)
 from tillroll.session import shared_dir
 
 
@@ -112,17 +117,42 @@ def frequent_itemsets(tx: DataFrame, threshold: DataFrame, keys: Sequence[str] =
     executor resume from the last level. Returns ``(k, items, support)`` with
     items in byte order.
     """
-    spark = tx.sparkSession
-    shared_dir(spark)
+    shared_dir(tx.sparkSession)
     threshold = threshold.checkpoint(eager=True)
-    min_count = threshold.first()["min_count"]
     singles = frequent_items(item_counts(tx, distinct=True), threshold).checkpoint(eager=True)
     kwargs = {} if vocab_limit is None else {"vocab_limit": vocab_limit}
     dictionary = build_dictionary(singles, materialize=False, **kwargs)
     encoded = with_positions(tx, dictionary, keys).where(F.size("positions") > 0)
     patterns = encoded.groupBy("positions").agg(F.count(F.lit(1)).cast("bigint").alias("n_txn"))
-    patterns = patterns.checkpoint(eager=True)
+    return _apriori(patterns, dictionary, singles, threshold.first()["min_count"], max_size)
+
+
+def frequent_itemsets_long(items: DataFrame, txn_cols: Sequence[str], item_col: str, min_support,
+                           vocab_limit: int | None = None,
+                           max_size: int | None = None) -> DataFrame:
+    """``frequent_itemsets`` for transactions in long form (one row per item occurrence).
+
+    Presence counts come from the distinct (transaction, item) rows and the
+    patterns from per-transaction position sets (``pattern_counts_long``), so
+    no transaction is gathered into one task. The threshold is the truncating
+    one on the number of transactions.
+    """
+    shared_dir(items.sparkSession)
+    txn_cols = list(txn_cols)
+    present = items.select(*txn_cols, item_col).distinct()
+    counts, threshold = split_counts(long_counts_with_total(present, txn_cols, item_col),
+                                     min_support)
+    threshold = threshold.checkpoint(eager=True)
+    singles = frequent_items(counts, threshold).checkpoint(eager=True)
+    kwargs = {} if vocab_limit is None else {"vocab_limit": vocab_limit}
+    dictionary = build_dictionary(singles, materialize=False, **kwargs)
+    patterns = pattern_counts_long(items, txn_cols, item_col, dictionary).select("positions", "n_txn")
+    return _apriori(patterns, dictionary, singles, threshold.first()["min_count"], max_size)
 
+
+def _apriori(patterns: DataFrame, dictionary: ItemDictionary, singles: DataFrame, min_count: int,
+             max_size: int | None) -> DataFrame:
+    patterns = patterns.checkpoint(eager=True)
     found = [singles.select(F.lit(1).alias("k"), F.array("item").alias("items"), "support")]
     rows = _first_level(patterns)
     size = 1

@@ -54,3 +54,24 @@ UNION ALL SELECT 'histogram', NULL::INT, n_items::VARCHAR || chr(9) || n_txn::VA
 UNION ALL SELECT 'feasible', NULL::INT, k::VARCHAR || chr(9) || n_txn::VARCHAR FROM feasible
 UNION ALL SELECT 'candidates', k::INT, array_to_string(items, ' ') FROM cbits
 UNION ALL SELECT 'candidate_bitmaps', k::INT, bitmap FROM cbits"""
+
+
+def frequent_itemsets_sql(tx_cte: str, min_support: float) -> str:
+    """``(k, items, support)``: every itemset held by at least min_count transactions."""
+    return f"""WITH RECURSIVE {tx_cte},
+th AS (SELECT floor(count(*)::REAL::DOUBLE * {min_support}::DOUBLE)::BIGINT AS min_count FROM tx),
+presence AS (SELECT item, count(*)::BIGINT AS support
+             FROM (SELECT unnest(list_distinct(items)) AS item FROM tx) GROUP BY item),
+l1 AS (SELECT item, support FROM presence WHERE support >= (SELECT min_count FROM th)),
+sets AS (
+    SELECT list_filter(list_distinct(items), lambda x: list_contains(l1s, x)) AS s
+    FROM tx, (SELECT list(item) AS l1s FROM l1)),
+fis(k, items, last, support) AS (
+    SELECT 1, [item], item, support FROM l1
+    UNION ALL
+    SELECT f.k + 1, list_append(f.items, l.item), l.item, count(*)::BIGINT
+    FROM fis f JOIN l1 l ON l.item > f.last
+         JOIN sets t ON list_has_all(t.s, list_append(f.items, l.item))
+    GROUP BY f.k, f.items, l.item
+    HAVING count(*) >= (SELECT min_count FROM th))
+SELECT k::INT AS k, items, support FROM fis"""

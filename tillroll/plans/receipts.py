@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import utc_date
-from tillroll.operators import approx, changes, support, validation
-from tillroll.plans.duckdb_sql import mining_run_lines_sql
+from tillroll.operators import approx, changes, counting, support, validation
+from tillroll.plans.duckdb_sql import frequent_itemsets_sql, mining_run_lines_sql
 from tillroll.plans.mining_job import run_mining_job
 from tillroll.session import new_work_dir
 from tillroll.sources import baskets as bk
@@ -134,6 +134,16 @@ def approx_basket_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("q").cast("double").alias("q"), F.col("n_items").cast("int"))
 
 
+def receipt_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Every set of items scanned together on at least 8% of the receipts (Apriori).
+
+    Support counts receipts holding all items of the set; size 1 included.
+    Read from the de-duplicated lines in long form.
+    """
+    return counting.frequent_itemsets_long(line_items_of(spark, root), ["receipt_id"], "item_code",
+                                           MIN_SUPPORT)
+
+
 def receipt_mining_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole mining job over receipt baskets at 8% support."""
     long_items = line_items_of(spark, root).withColumnRenamed("item_code", "item")
@@ -223,3 +233,5 @@ cur AS (
 SELECT item, support FROM f1"""
 RECEIPT_MINING_RUN_SQL = mining_run_lines_sql(
     _BASKETS + ",\ntx AS (SELECT receipt_id, items FROM baskets)", MIN_SUPPORT)
+RECEIPT_FREQUENT_ITEMSETS_SQL = frequent_itemsets_sql(
+    _BASKETS + ",\ntx AS (SELECT receipt_id, items FROM baskets)", MIN_SUPPORT)
