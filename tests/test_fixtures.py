@@ -149,6 +149,7 @@ def test_case_i_any_string(spark):
 
 def test_case_j_tokenizing(spark, tmp_path):
     path = tmp_path / "baskets.txt"
+    # Made-up export text for the test, with a tab, stray spaces and mixed line ends.
     path.write_bytes(b"1 2\r\n 3\t4 \r\r\n5")
     got = [r["items"] for r in read_basket_files(spark, str(path)).collect()]
     assert got == [["1", "2"], ["3\t4"], [], ["5"]]
@@ -161,6 +162,7 @@ def test_candidate_guard_refuses_before_generating(spark):
 
 
 def test_item_order_key_puts_integers_first(spark):
+    # Made-up codes for the test, including a code with a trailing tab.
     m = miner(spark, ["PLU-5 10 7 +3 -2 007 99999999999999999999 5\t"], 0.0, max_len=2)
     firsts = {}
     for r in m.candidates.collect():

@@ -81,6 +81,7 @@ def test_rejects_support_before_work(spark, tmp_path):
 
 
 def test_refuses_items_with_tabs(spark, tmp_path):
+    # Made-up, deliberately corrupted lines for the test: an item holding a tab.
     tx = basket_frame(spark, ["a\tb c", "a\tb c"])
     with pytest.raises(UnwritableItem):
         run_mining_job(tx, ["line_no"], str(tmp_path / "out"), 0.5)

@@ -23,6 +23,7 @@ def _finish(query):
 def test_item_counts_survive_restart_and_redelivery(spark):
     work = new_work_dir(spark, "test_stream_counts")
     landing, table, ckpt = f"{work}/in", f"{work}/table", f"{work}/ckpt"
+    # Made-up export lines for the test (one holds a tab, one is blank).
     waves = [
         [("f", 1, "a b a"), ("f", 2, ""), ("f", 3, "c\tx  b")],
         [("f", 4, "a"), ("f", 1, "a b a")],          # line 1 delivered again
