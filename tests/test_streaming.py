@@ -11,7 +11,11 @@ from tillroll.operators.changes import CurrentBasketTable, merge_changes
 from tillroll.session import new_work_dir
 from tillroll.sources.schemas import BASKET_TEXT, RECEIPT_CHANGES
 from tillroll.streaming.daily_counts import read_daily_counts, start_daily_counts_stream
-from tillroll.streaming.item_counts import read_item_counts, start_item_count_stream
+from tillroll.streaming.item_counts import (
+    compact_item_counts,
+    read_item_counts,
+    start_item_count_stream,
+)
 from tillroll.streaming.receipt_merge import read_current_baskets, start_receipt_merge_stream
 
 
@@ -29,9 +33,11 @@ def test_item_counts_survive_restart_and_redelivery(spark):
         [("f", 4, "a"), ("f", 1, "a b a")],          # line 1 delivered again
         [("g", 1, "a b"), ("f", 4, "a"), ("f", 5, "   ")],
     ]
-    for wave in waves:
+    for i, wave in enumerate(waves):
         spark.createDataFrame(wave, BASKET_TEXT).write.mode("append").parquet(landing)
         _finish(start_item_count_stream(spark, landing, table, ckpt))
+        if i == 1:
+            compact_item_counts(spark, table)
     # Starting again with nothing new changes nothing.
     _finish(start_item_count_stream(spark, landing, table, ckpt))
     got = {r["item"]: r["support"] for r in read_item_counts(spark, table).collect()}

@@ -6,7 +6,8 @@ exact, checkpointed deduplication state, splits the lines into items and,
 per micro-batch, appends that batch's item counts to a count table as one
 immutable folder per batch id. A replayed batch finds its folder already
 published and writes nothing, so stopping and restarting from the checkpoint
-neither loses nor double counts rows. Reading the table sums the batches.
+neither loses nor double counts rows. Reading the table sums the batches;
+``compact_item_counts`` folds them into a snapshot so reads stay short.
 
 State holds every line key seen, partitioned by key across the cluster; on
 a cluster use the RocksDB state store so it lives off the JVM heap.
@@ -54,12 +55,49 @@ def start_item_count_stream(spark: SparkSession, source_dir: str, table_dir: str
     return writer.start()
 
 
+def _parts(storage: Storage, table_dir: str, folder: str, prefix: str) -> list[str]:
+    base = f"{table_dir.rstrip('/')}/{folder}"
+    return [f"{base}/{n}" for n in storage.list_names(base) if n.startswith(prefix)]
+
+
+def _sources(spark: SparkSession, table_dir: str) -> list[str]:
+    """The newest snapshot (if any) and the batch folders applied after it."""
+    storage = Storage(spark)
+    batches = _parts(storage, table_dir, "batches", "batch=")
+    snapshots = _parts(storage, table_dir, "snapshots", "upto=")
+    if not snapshots:
+        return batches
+    latest = max(snapshots)
+    upto = latest.rsplit("=", 1)[1]
+    return [latest] + [b for b in batches if b.rsplit("=", 1)[1] > upto]
+
+
 def read_item_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current totals of the count table: ``(item, support)``."""
-    storage = Storage(spark)
-    folder = f"{table_dir.rstrip('/')}/batches"
-    parts = [f"{folder}/{n}" for n in storage.list_names(folder) if n.startswith("batch=")]
+    parts = _sources(spark, table_dir)
     if not parts:
         return spark.createDataFrame([], COUNT_SCHEMA)
     batches = spark.read.schema(COUNT_SCHEMA).parquet(*parts)
     return batches.groupBy("item").agg(F.sum("support").cast("bigint").alias("support"))
+
+
+def compact_item_counts(spark: SparkSession, table_dir: str) -> str | None:
+    """Fold the applied batches into one snapshot of totals; returns its path.
+
+    Batch folders stay in place (nothing is deleted); later reads start from
+    the newest snapshot and only add the batches applied after it. Safe to
+    run while the stream runs: a batch published meanwhile is newer than the
+    snapshot and is still added on read.
+    """
+    storage = Storage(spark)
+    batches = _parts(storage, table_dir, "batches", "batch=")
+    if not batches:
+        return None
+    upto = max(batches).rsplit("=", 1)[1]
+    target = f"{table_dir.rstrip('/')}/snapshots/upto={upto}"
+    if not storage.exists(target):
+        parts = [p for p in _sources(spark, table_dir) if p.rsplit("=", 1)[1] <= upto]
+        totals = (spark.read.schema(COUNT_SCHEMA).parquet(*parts).groupBy("item")
+                  .agg(F.sum("support").cast("bigint").alias("support")))
+        publish(totals, target, "parquet", storage, f"{table_dir.rstrip('/')}/_staging")
+    return target
