@@ -171,3 +171,16 @@ def test_long_form_apriori_agrees(spark, case):
     long_form = counting.frequent_itemsets_long(long_items, ["txn"], "item", 0.05)
     as_set = lambda df: sorted((r["k"], tuple(r["items"]), r["support"]) for r in df.collect())
     assert as_set(long_form) == as_set(basket_form)
+
+
+def test_extend_candidates_on_byte_ordered_itemsets(spark):
+    from tillroll.operators.candidates import extend_candidates
+    items = sorted(CODES, key=lambda x: x.encode())
+    pairs = [list(p) for p in itertools.combinations(items, 2)]
+    level = spark.createDataFrame([(2, p) for p in pairs], "k int, items array<string>").repartition(4)
+    got = sorted(tuple(r["items"]) for r in extend_candidates(level).collect())
+    assert got == sorted(itertools.combinations(items, 3))
+    frequent_only = spark.createDataFrame([(2, ["1", "10"]), (2, ["1", "2"]), (2, ["10", "2"]),
+                                           (2, ["2", "3"])], "k int, items array<string>")
+    assert sorted(tuple(r["items"]) for r in extend_candidates(frequent_only).collect()) == [
+        ("1", "10", "2")]
