@@ -95,3 +95,69 @@ def run_requests(spark: SparkSession, root: str, output_root: str) -> DataFrame:
 def mining_runs_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the requests of ``mining_runs`` into a fresh output folder."""
     return run_requests(spark, root, new_work_dir(spark, "mining_runs_batch"))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL stating the same results over the same tables
+
+MINING_RUNS_BATCH_SQL = """WITH RECURSIVE
+bt AS (
+    SELECT 'basket_text' AS source, file_name || chr(31) || line_no::VARCHAR AS tid,
+           list_filter(string_split(any_value(line), ' '), lambda x: x <> '') AS items
+    FROM basket_text GROUP BY file_name, line_no),
+rb AS (
+    SELECT 'receipts' AS source, receipt_id::VARCHAR AS tid,
+           coalesce(list(item_code ORDER BY line_no, item_code) FILTER (WHERE item_code IS NOT NULL),
+                    []::VARCHAR[]) AS items
+    FROM (SELECT DISTINCT receipt_id, line_no, item_code FROM receipt_lines)
+    GROUP BY receipt_id),
+tx AS (SELECT * FROM bt UNION ALL SELECT * FROM rb),
+runs AS (
+    SELECT run_id, source, min_support, max_len,
+           coalesce(source IN ('basket_text', 'receipts') AND min_support IS NOT NULL
+                    AND NOT isnan(min_support) AND NOT isinf(min_support) AND min_support >= 0
+                    AND max_len IS NOT NULL, false) AS valid
+    FROM mining_runs),
+n AS (SELECT source, count(*)::BIGINT AS n_txn FROM tx GROUP BY source),
+th AS (
+    SELECT r.run_id, r.source, r.max_len, n.n_txn,
+           floor(n.n_txn::REAL::DOUBLE * r.min_support)::BIGINT AS min_count
+    FROM runs r JOIN n ON n.source = r.source WHERE r.valid),
+occ AS (SELECT source, item, count(*) AS c
+        FROM (SELECT source, unnest(items) AS item FROM tx) GROUP BY source, item),
+f1 AS (SELECT t.run_id, o.item FROM th t JOIN occ o ON o.source = t.source AND o.c >= t.min_count),
+m AS (SELECT t.run_id, count(f1.item)::BIGINT AS m FROM th t LEFT JOIN f1 ON f1.run_id = t.run_id
+      GROUP BY t.run_id),
+ti AS (SELECT source, tid, unnest(list_distinct(items)) AS item FROM tx),
+cnt AS (
+    SELECT f1.run_id, ti.tid, count(*) AS n
+    FROM f1 JOIN th ON th.run_id = f1.run_id
+         JOIN ti ON ti.source = th.source AND ti.item = f1.item
+    GROUP BY f1.run_id, ti.tid),
+hist AS (SELECT run_id, n, count(*) AS c FROM cnt GROUP BY run_id, n),
+feas AS (
+    SELECT run_id, k, sum(c) AS c
+    FROM (SELECT run_id, c, unnest(generate_series(2, n)) AS k FROM hist WHERE n >= 2)
+    GROUP BY run_id, k),
+maxk AS (
+    SELECT t.run_id, max(f.k) FILTER (WHERE f.c >= t.min_count)::INT AS max_k
+    FROM th t LEFT JOIN feas f ON f.run_id = t.run_id GROUP BY t.run_id),
+tops AS (
+    SELECT t.run_id, m.m, x.max_k,
+           least(CASE WHEN t.max_len = 0 THEN x.max_k ELSE t.max_len END, m.m) AS top
+    FROM th t JOIN m ON m.run_id = t.run_id JOIN maxk x ON x.run_id = t.run_id),
+binom(run_id, k, v) AS (
+    SELECT run_id, 0, 1::HUGEINT FROM tops
+    UNION ALL
+    SELECT b.run_id, b.k + 1, b.v * (t.m - b.k) // (b.k + 1)
+    FROM binom b JOIN tops t ON t.run_id = b.run_id WHERE b.k + 1 <= t.top),
+totals AS (
+    SELECT t.run_id, coalesce(sum(b.v) FILTER (WHERE b.k >= 2), 0)::BIGINT AS n_candidates
+    FROM tops t LEFT JOIN binom b ON b.run_id = t.run_id GROUP BY t.run_id)
+SELECT r.run_id,
+       CASE WHEN r.valid THEN 'done' ELSE 'rejected' END AS status,
+       t.n_txn, t.min_count, tp.m AS n_frequent, tp.max_k, c.n_candidates
+FROM runs r
+LEFT JOIN th t ON t.run_id = r.run_id
+LEFT JOIN tops tp ON tp.run_id = r.run_id
+LEFT JOIN totals c ON c.run_id = r.run_id"""
