@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.packed import FOLDED, Texts, mix, per_text, pieces, windows
-from tillroll.session import shared_dir
+from tillroll.llm.packed import FOLDED, Texts, all_planes, buckets, from_planes, mix, per_text, pieces, to_planes, windows
+from tillroll.session import new_work_dir
 
 WIDTH = 5
 #: Bytes of text whose shingles one bucket should hold, about five million of them.
@@ -36,9 +36,9 @@ BUCKET_BYTES = 24 << 20
 #: Token orders: each sorts by how many documents hold a token, and breaks ties its own way.
 ORDERS = 3
 #: Hubs for each prefix token.
-HUBS = 2
+HUBS = 1
 
-SETS = "doc_id long, n_shingles long, tokens array<long>, " + ", ".join(f"prefix{k} array<long>" for k in range(ORDERS))
+SETS = ", ".join(["doc_id long", "n_shingles long", "tokens array<long>", *(f"prefix{k} array<long>" for k in range(1, ORDERS))])
 
 
 def shingles(texts: Texts) -> list[np.ndarray]:
@@ -55,24 +55,12 @@ def shingles(texts: Texts) -> list[np.ndarray]:
     return found
 
 
-def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
-    return (((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
-
-
-def _raw(values: np.ndarray) -> bytes:
-    return values.tobytes()
-
-
-def _joined(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_py() for x in column), dtype)
-
-
 def shared_shingles(documents: DataFrame, percent: int) -> DataFrame:
     """Every document's number of shingles and, if it can have a partner, the tokens it shares (``SETS``).
 
-    ``tokens`` are the shingle hashes found in two documents or more, or null if
-    there are too few of them for a partner; ``prefix0``... are those of its prefix
-    under each order.
+    ``tokens`` are numbers for the shingles found in two documents or more, in the
+    first order, or null if there are too few of them for a partner; ``prefix1``...
+    are those of its prefix under the other orders.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // BUCKET_BYTES))
@@ -86,59 +74,63 @@ def shared_shingles(documents: DataFrame, percent: int) -> DataFrame:
                     sizes = np.array([len(x) for x in sets], np.uint32)
                     hashes = np.concatenate(sets)
                     number = np.repeat(np.arange(len(own), dtype=np.uint16), sizes)
-                    home, bucket = _buckets(mix(own.view(np.uint64)), n), _buckets(hashes, n)
-                    order = np.argsort(bucket.astype(np.uint16) if n < 1 << 16 else bucket, kind="stable")
+                    home, bucket = buckets(mix(own.view(np.uint64)), n), buckets(hashes, n)
+                    order = np.argsort(hashes)  # buckets are ranges of hashes
                     cuts = np.searchsorted(bucket[order], np.arange(n + 1))
                     hashes, number = hashes[order], number[order]
                     for k in range(n):
                         mine = home == k
                         if cuts[k] < cuts[k + 1] or mine.any():
                             a, b = cuts[k], cuts[k + 1]
-                            yield pa.RecordBatch.from_pydict({"bucket": [k], "ids": [_raw(own)], "hashes": [_raw(hashes[a:b])], "number": [_raw(number[a:b])],
-                                                              "home_ids": [_raw(own[mine])], "home_sizes": [_raw(sizes[mine])]})
+                            yield pa.RecordBatch.from_pydict({"bucket": [k], "ids": [to_planes(own)], "hashes": [to_planes(np.diff(hashes[a:b], prepend=np.uint64(0)))], "number": [to_planes(number[a:b])],
+                                                              "home_ids": [to_planes(own[mine])], "home_sizes": [to_planes(sizes[mine])]})
 
     def share(rows: pa.Table) -> pa.Table:
         """Keeps the hashes that two documents or more have, and deals them out by document."""
-        hashes = _joined(rows["hashes"], "u8")
-        doc = np.concatenate([np.frombuffer(i.as_py(), "i8")[np.frombuffer(k.as_py(), "u2")] for i, k in zip(rows["ids"], rows["number"])])
+        hashes = np.concatenate([np.cumsum(from_planes(x, "u8"), dtype=np.uint64) for x in rows["hashes"]])
+        doc = np.concatenate([from_planes(i, "i8")[from_planes(k, "u2")] for i, k in zip(rows["ids"], rows["number"])])
         order = np.argsort(hashes)
         hashes, doc = hashes[order], doc[order]
         begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
         count = np.diff(np.append(begins, len(hashes)))
         held = np.repeat(count, count)
-        hashes, doc, held = hashes[held > 1], doc[held > 1], held[held > 1].astype(np.uint32)
-        home, sizes = _joined(rows["home_ids"], "i8"), _joined(rows["home_sizes"], "u4")
-        to, home_to = _buckets(mix(doc.view(np.uint64)), n), _buckets(mix(home.view(np.uint64)), n)
+        # Shared hashes are numbered; numbers are shorter than hashes and never collide.
+        token = np.repeat(np.arange(len(count)) * n + rows["bucket"][0].as_py(), count)
+        token, doc, held = token[held > 1], doc[held > 1], held[held > 1].astype(np.uint32)
+        home, sizes = all_planes(rows["home_ids"], "i8"), all_planes(rows["home_sizes"], "u4")
+        to, home_to = buckets(mix(doc.view(np.uint64)), n), buckets(mix(home.view(np.uint64)), n)
         order, home_order = np.argsort(to, kind="stable"), np.argsort(home_to, kind="stable")
         cuts, home_cuts = np.searchsorted(to[order], np.arange(n + 1)), np.searchsorted(home_to[home_order], np.arange(n + 1))
-        found = [(k, _raw(doc[o]), _raw(hashes[o]), _raw(held[o]), _raw(home[h]), _raw(sizes[h])) for k in range(n)
+        found = [(k, to_planes(doc[o]), to_planes(token[o]), to_planes(held[o]), to_planes(home[h]), to_planes(sizes[h])) for k in range(n)
                  for o, h in [(order[cuts[k] : cuts[k + 1]], home_order[home_cuts[k] : home_cuts[k + 1]])] if len(o) or len(h)]
         columns = list(zip(*found)) or [()] * 6
-        return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["part", "doc", "hashes", "held", "home_ids", "home_sizes"])
+        return pa.table([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])], names=["part", "doc", "token", "held", "home_ids", "home_sizes"])
 
     def gather(rows: pa.Table) -> pa.Table:
         """Puts each document's shared hashes together and picks its prefixes."""
-        home, sizes = _joined(rows["home_ids"], "i8"), _joined(rows["home_sizes"], "u4").astype(np.int64)
-        doc, hashes, held = _joined(rows["doc"], "i8"), _joined(rows["hashes"], "u8"), _joined(rows["held"], "u4")
-        order = np.argsort(doc, kind="stable")
-        doc, hashes, held = doc[order], hashes[order], held[order]
+        home, sizes = all_planes(rows["home_ids"], "i8"), all_planes(rows["home_sizes"], "u4").astype(np.int64)
+        home, first = np.unique(home, return_index=True)
+        sizes = sizes[first]
+        doc, token, held = all_planes(rows["doc"], "i8"), all_planes(rows["token"], "i8"), all_planes(rows["held"], "u4")
+        order = np.lexsort((token, doc))
+        doc, token, held = doc[order], token[order], held[order]
+        once = np.concatenate([[True], (doc[1:] != doc[:-1]) | (token[1:] != token[:-1])])[: len(doc)]
+        doc, token, held = doc[once], token[once], held[once]
         begin, end = np.searchsorted(doc, home), np.searchsorted(doc, home, side="right")
-        tokens: list = [None] * len(home)
-        prefixes: list[list] = [[None] * len(home) for _ in range(ORDERS)]
+        columns: list[list] = [[None] * len(home) for _ in range(ORDERS)]
         least = -(-percent * sizes // 100)
         for k in np.flatnonzero((sizes > 0) & (end - begin >= least)).tolist():
-            own, count = hashes[begin[k] : end[k]], held[begin[k] : end[k]]
-            tokens[k] = np.sort(own).view(np.int64)
-            # Tokens that no other document has lead every order, and take their places in the prefix.
-            places = len(own) - least[k] + 1
+            own, count = token[begin[k] : end[k]], held[begin[k] : end[k]]
             for o in range(ORDERS):
-                prefixes[o][k] = own[np.lexsort((mix(own + np.uint64(o)), count))[:places]].view(np.int64)
+                in_order = own[np.lexsort((mix(own.view(np.uint64) + np.uint64(o)), count))]
+                # Tokens that no other document has lead every order, and take their places in the prefix.
+                columns[o][k] = in_order[: len(own) - least[k] + 1] if o else in_order
         lists = pa.list_(pa.int64())
-        return pa.table([pa.array(home), pa.array(sizes), pa.array(tokens, lists), *(pa.array(p, lists) for p in prefixes)], names=[f.split()[0] for f in SETS.split(", ")])
+        return pa.table([pa.array(home), pa.array(sizes), *(pa.array(c, lists) for c in columns)], names=[f.split()[0] for f in SETS.split(", ")])
 
     dealt = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
         deal, "bucket long, ids binary, hashes binary, number binary, home_ids binary, home_sizes binary")
-    shared = dealt.groupBy("bucket").applyInArrow(share, "part int, doc binary, hashes binary, held binary, home_ids binary, home_sizes binary")
+    shared = dealt.groupBy("bucket").applyInArrow(share, "part int, doc binary, token binary, held binary, home_ids binary, home_sizes binary")
     return shared.groupBy("part").applyInArrow(gather, SETS)
 
 
@@ -158,13 +150,17 @@ def _similar(percent: int) -> Column:
     return 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
 
 
-def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
-    side = [classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab"]
-    near = pairs.join(classes.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a")), "a").join(
-        classes.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b")), "b")
-    near = near.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
-    return near.join(side[0], "a").join(side[1], "b").where(_similar(percent)).select("a", "b")
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").where(_similar(percent)).select("a", "b")
+
+
+def _saved(table: DataFrame, name: str) -> DataFrame:
+    """The table, written to the shared folder; smaller there than a checkpoint, which isn't compressed."""
+    path = new_work_dir(table.sparkSession, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFrame:
@@ -173,42 +169,47 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
     Returns one row per document: ``doc_id``, ``n_shingles`` (distinct shingles),
     ``component_id`` (smallest doc_id reachable by links, itself included) and
     ``class_id`` (smallest doc_id with the same set). Null, empty and blank texts
-    have no shingles and no links. Repeated rows of a doc_id give one row each and
-    link only as their texts do; rows without a doc_id are left out; an empty table
-    gives an empty result. Texts are taken whole; letters A to Z count as lower case.
+    have no shingles and no links. Repeated rows count once; rows without a doc_id
+    are left out; an empty table gives an empty result. Texts are taken whole;
+    letters A to Z count as lower case.
     """
-    shared_dir(documents.sparkSession)
-    sets = shared_shingles(documents, percent).checkpoint()
+    sets = _saved(shared_shingles(documents, percent), "shingle-sets")
+    shared = sets.where("tokens is not null")
     # Equal sets consist of shared tokens alone, so they show in tokens.
-    keyed = sets.where("tokens is not null").withColumns({"h1": F.xxhash64("tokens"), "h2": F.hash("tokens")})
-    members = keyed.withColumn("whole", F.when(F.size("tokens") == F.col("n_shingles"), F.lit(-1)).otherwise(F.col("doc_id")))
-    classed = members.groupBy("whole", "n_shingles", "h1", "h2").agg(F.min("doc_id").alias("class_id"))
-    copies = members.join(classed, ["whole", "n_shingles", "h1", "h2"]).select("doc_id", "class_id").distinct().checkpoint()
-    classes = sets.where("tokens is not null").join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
-
-    posted = [classes.select("doc_id", "n_shingles", F.posexplode(f"prefix{k}").alias("place", "token"),
-                             (F.col("n_shingles") - F.size("tokens")).alias("before")) for k in range(ORDERS)]
+    keyed = shared.select("doc_id", "n_shingles", F.xxhash64("tokens").alias("h1"), F.hash("tokens").alias("h2"),
+                          F.when(F.size("tokens") == F.col("n_shingles"), F.lit(-1)).otherwise(F.col("doc_id")).alias("alone"))
+    same = ["n_shingles", "h1", "h2", "alone"]
+    copies = keyed.join(keyed.groupBy(same).agg(F.min("doc_id").alias("class_id")), same).select("doc_id", "class_id").checkpoint()
+
+    # The places in the whole order: those of tokens that no other document has come before.
+    places = shared.select("doc_id", "n_shingles", F.size("tokens").alias("n_shared"),
+                           F.slice("tokens", 1, F.size("tokens") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1).alias("prefix0"),
+                           *(f"prefix{k}" for k in range(1, ORDERS)))
+    classes = _saved(places.join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"), "shingle-prefixes")
+    posted = [classes.select("doc_id", "n_shingles", "n_shared", F.posexplode(f"prefix{k}").alias("place", "token")) for k in range(ORDERS)]
+
     # Each hub is the document with the lowest hash among those that hold a token.
     hubs = []
     for k in range(HUBS):
-        held = posted[k].select("token", "doc_id")
-        hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id")).alias("hub")).select("token", F.col("hub.doc_id").alias("hub"))
-        hubs.append(held.join(hub, "token").where("doc_id != hub").select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")))
-    links = _verified(reduce(DataFrame.union, hubs).distinct(), classes, percent).checkpoint()
+        held = posted[k].select("token", "doc_id", "n_shingles")
+        hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id", "n_shingles")).alias("hub"))
+        alike = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+        hubs.append(held.join(hub, "token").where((F.col("doc_id") != F.col("hub.doc_id")) & alike)
+                    .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
+    links = _verified(reduce(DataFrame.union, hubs).distinct(), sets, percent).checkpoint()
     groups = components(links).checkpoint()
 
     # What is left: pairs across groups that share a prefix token under every order.
     across = []
     for k in range(ORDERS):
         held = posted[k].join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "token", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n_shingles").alias("n"),
-            (F.col("n_shingles") - F.col("before") - F.col("place")).alias("rest"))
+            "token", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
         a, b = held.alias("a"), held.alias("b")
         # After the first shared token, no more can be shared than the shorter rest of the two.
         enough = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))
         across.append(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & enough)
                       .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    further = _verified(reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), across), classes, percent)
+    further = _verified(reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), across), sets, percent)
     joined = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(further))
 
     found = copies.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select(

@@ -127,3 +127,22 @@ def windows(words: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray
 def per_text(values: np.ndarray, rows: np.ndarray, n: int) -> list[np.ndarray]:
     """Splits values, whose text numbers rise, into one array for each of n texts."""
     return np.split(values, np.searchsorted(rows, np.arange(1, n)))
+
+
+def buckets(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Which of n equal ranges of 64-bit hashes each hash lies in."""
+    return (((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)).astype(np.int64)
+
+
+def to_planes(values: np.ndarray) -> bytes:
+    """Bytes of an array, the lowest bytes of all values first: the shuffle's compression then removes the high bytes that are 0."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(raw: pa.Scalar, dtype: str) -> np.ndarray:
+    planes = np.frombuffer(raw.as_py(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(dtype).reshape(-1)
+
+
+def all_planes(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, dtype), *(from_planes(x, dtype) for x in column)])
