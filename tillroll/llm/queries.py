@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decision_list, decontamination, mixing, near_duplicates, quality_votes, token_files
+from tillroll.llm import (
+    decision_list,
+    decontamination,
+    html_templates,
+    lm_scoring,
+    mixing,
+    near_duplicates,
+    quality_votes,
+    secret_forest,
+    token_files,
+    toxicity,
+)
 from tillroll.llm.labelled import in_fold
 from tillroll.session import new_work_dir
 
@@ -36,11 +47,21 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")))
 
 
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Stupid-backoff score of every document under the bigrams of all documents."""
+    return lm_scoring.score_documents(table(spark, root, "documents"))
+
+
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents, exact at a shingle similarity of 0.75."""
     return near_duplicates.near_duplicate_groups(table(spark, root, "documents"))
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every web page, without what its site's template adds."""
+    return html_templates.extract_main_text(table(spark, root, "pages"))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document by rules learned from the quality labels."""
     documents = table(spark, root, "documents")
@@ -63,3 +84,16 @@ def token_output(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "tokens")
     token_files.write_token_files(table(spark, root, "documents"), path, tokenizer_path(), END_ID)
     return token_files.document_tokens(token_files.read_token_files(spark, path))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Every string in the documents that could be a secret, and whether the forest takes it for one."""
+    return secret_forest.scan_secrets(table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by its most toxic words; a fifth of the labels is held out."""
+    documents, held_out = table(spark, root, "documents"), in_fold(F.col("doc_id"), 5, 0)
+    model = toxicity.fit_toxicity(documents, table(spark, root, "labels").where(~held_out))
+    return (toxicity.score_toxicity(documents.select("doc_id", "text"), model, "score")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
