@@ -9,8 +9,9 @@ shares a prefix token under every one of several orders. The steps:
    are counted. Most shingles of a collection stand in one document; only shared
    ones come back. A document with too few shared shingles has no partner.
 2. Documents with equal sets become one class.
-3. Prefix tokens are linked to a few hubs each, which joins large groups of near
-   copies at a cost in proportion to their number.
+3. Documents are compared with a few hubs among those that share their prefix
+   tokens, in turns, which joins large groups of near copies at a cost in
+   proportion to their number.
 4. Pairs that still lie in different groups are found under every order,
    intersected, and compared. So no link between groups is lost, and pairs within
    a group aren't listed.
@@ -35,8 +36,8 @@ WIDTH = 5
 BUCKET_BYTES = 24 << 20
 #: Token orders: each sorts by how many documents hold a token, and breaks ties its own way.
 ORDERS = 3
-#: Hubs for each prefix token.
-HUBS = 1
+#: How often documents are compared with hubs at most, before all that is left is compared.
+TURNS = 4
 
 SETS = ", ".join(["doc_id long", "n_shingles long", "tokens array<long>", *(f"prefix{k} array<long>" for k in range(1, ORDERS))])
 
@@ -150,12 +151,38 @@ def _similar(percent: int) -> Column:
     return 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
 
 
+def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").where(_similar(percent)).select("a", "b")
 
 
+def _grouped(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Adds each document's group so far: its own id if it has none."""
+    if groups is None:
+        return posted.withColumn("component", F.col("doc_id"))
+    return posted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _hub_pairs(posted: list[DataFrame], groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
+    """Pairs of documents with a hub of one of their prefix tokens, if the two aren't in one group yet.
+
+    A token's hub is the document with the lowest hash among those that hold it,
+    another one for each order and turn.
+    """
+    found = []
+    for k, rows in enumerate(posted):
+        held = _grouped(rows, groups).select("token", "doc_id", "n_shingles", "component")
+        hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * ORDERS + k)), "doc_id", "n_shingles", "component")).alias("hub"))
+        found.append(held.join(hub, "token").where((F.col("component") != F.col("hub.component")) & _sizes_allow(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
+                     .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
+    return reduce(DataFrame.union, found).distinct()
+
+
 def _saved(table: DataFrame, name: str) -> DataFrame:
     """The table, written to the shared folder; smaller there than a checkpoint, which isn't compressed."""
     path = new_work_dir(table.sparkSession, name)
@@ -188,26 +215,24 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
     classes = _saved(places.join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"), "shingle-prefixes")
     posted = [classes.select("doc_id", "n_shingles", "n_shared", F.posexplode(f"prefix{k}").alias("place", "token")) for k in range(ORDERS)]
 
-    # Each hub is the document with the lowest hash among those that hold a token.
-    hubs = []
-    for k in range(HUBS):
-        held = posted[k].select("token", "doc_id", "n_shingles")
-        hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id", "n_shingles")).alias("hub"))
-        alike = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
-        hubs.append(held.join(hub, "token").where((F.col("doc_id") != F.col("hub.doc_id")) & alike)
-                    .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
-    links = _verified(reduce(DataFrame.union, hubs).distinct(), sets, percent).checkpoint()
-    groups = components(links).checkpoint()
+    groups = None
+    for turn in range(TURNS):
+        found = _verified(_hub_pairs(posted, groups, turn, percent), sets, percent).checkpoint()
+        if found.isEmpty():
+            break
+        groups = components(found if groups is None else found.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))).checkpoint()
+    if groups is None:
+        groups = components(found)
 
     # What is left: pairs across groups that share a prefix token under every order.
     across = []
     for k in range(ORDERS):
-        held = posted[k].join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "token", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
+        held = _grouped(posted[k], groups).select("token", "doc_id", "component", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
         a, b = held.alias("a"), held.alias("b")
         # After the first shared token, no more can be shared than the shorter rest of the two.
         enough = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))
-        across.append(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component")) & enough)
+        across.append(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
+                             & enough & _sizes_allow(F.col("a.n"), F.col("b.n"), percent))
                       .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     further = _verified(reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), across), sets, percent)
     joined = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(further))
