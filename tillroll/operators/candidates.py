@@ -6,8 +6,9 @@ items in byte order. Every k-subset of the frequent items appears once.
 
 Generation never pairs rows inside a group. Each candidate is grown by
 exploding the range of dictionary positions after its last item and looking
-the new item up in the broadcast dictionary (m rows, size checked), so every
-step is a narrow, shuffle-free transformation whose output is the next level.
+the new item up in the broadcast dictionary (m rows, size checked). A level is
+dealt out over as many tasks as its growth needs before it is exploded, and
+saved before the next one is built from it.
 The total is computed with ``math.comb`` first and refused above a limit.
 """
 
@@ -22,8 +23,11 @@ from pyspark.sql import types as T
 from tillroll.functions import binomial, item_order_key
 from tillroll.operators.dictionary import ItemDictionary, ranked_small
 from tillroll.operators.ordering import with_global_row_number
+from tillroll.session import shared_dir
 
 DEFAULT_MAX_CANDIDATES = 20_000_000
+# Candidates that one task makes, about.
+CANDIDATES_PER_TASK = 20_000
 
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("k", T.IntegerType()),
@@ -71,12 +75,17 @@ def _lookup(cdict: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     return F.broadcast(cdict) if dictionary.broadcastable else cdict
 
 
+def _dealt(rows: DataFrame, made: int) -> DataFrame:
+    """Rows spread over enough tasks to make ``made`` candidates; an explicit number keeps Spark from merging them again."""
+    return rows.repartition(max(1, -(-made // CANDIDATES_PER_TASK)))
+
+
 def candidate_pairs(cdict: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     """All m(m-1)/2 pairs, the key-smaller item first (candidates of size 2)."""
     m = dictionary.size
     if m < 2:
         return cdict.sparkSession.createDataFrame([], CANDIDATE_SCHEMA)
-    firsts = cdict.where(F.col("key_rank") < m - 1).select(
+    firsts = _dealt(cdict.where(F.col("key_rank") < m - 1), math.comb(m, 2)).select(
         F.col("item").alias("a_item"), F.col("pos").alias("a_pos"),
         F.col("key_rank").alias("a_rank"),
         F.explode(F.sequence(F.col("key_rank") + 1, F.lit(m - 1))).alias("b_rank"))
@@ -92,10 +101,14 @@ def candidate_pairs(cdict: DataFrame, dictionary: ItemDictionary) -> DataFrame:
         F.col("b_pos").alias("last_pos"))
 
 
-def grow_candidates(level: DataFrame, cdict: DataFrame, dictionary: ItemDictionary) -> DataFrame:
-    """Next size: append every item after the last one (bytes) and above the first (key)."""
+def grow_candidates(level: DataFrame, cdict: DataFrame, dictionary: ItemDictionary,
+                    size: int) -> DataFrame:
+    """Candidates of ``size`` from those one item shorter.
+
+    Appends every item after the last one (bytes) and above the first (key).
+    """
     m = dictionary.size
-    spread = level.where(F.col("last_pos") < m - 1).select(
+    spread = _dealt(level.where(F.col("last_pos") < m - 1), math.comb(m, size)).select(
         "k", "items", "positions", "first_rank",
         F.explode(F.sequence(F.col("last_pos") + 1, F.lit(m - 1))).alias("x_pos"))
     extra = _lookup(cdict, dictionary).select(
@@ -130,11 +143,11 @@ def generate_candidates(dictionary: ItemDictionary, bound: int | None, max_len:
     if total == 0:
         return spark.createDataFrame([], CANDIDATE_SCHEMA)
     cdict = candidate_dictionary(dictionary)
-    level = candidate_pairs(cdict, dictionary)
-    levels = [level]
-    for _ in range(3, min(top, dictionary.size) + 1):
-        level = grow_candidates(level, cdict, dictionary)
-        levels.append(level)
+    levels = [candidate_pairs(cdict, dictionary)]
+    shared_dir(spark)
+    for size in range(3, min(top, dictionary.size) + 1):
+        levels[-1] = levels[-1].checkpoint(eager=True)
+        levels.append(grow_candidates(levels[-1], cdict, dictionary, size))
     result = levels[0]
     for nxt in levels[1:]:
         result = result.unionByName(nxt)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.candidates import candidate_pairs
 from tillroll.operators.dictionary import ItemDictionary, build_dictionary
 from tillroll.operators.encoding import pattern_counts_long, with_positions
 from tillroll.operators.support import (
@@ -77,7 +78,11 @@ def frequent_pairs(patterns: DataFrame, cdict: DataFrame, dictionary: ItemDictio
     """``(k, items, support)`` for pairs of frequent items held together often enough.
 
     The pair is written key-smaller item first, as the candidate pairs are.
+    With ``min_count`` 0 every pair is frequent, also one that never occurs.
     """
+    if min_count <= 0:
+        pairs = candidate_pairs(cdict, dictionary)
+        return candidate_support_counts(pairs, patterns, 2).select("k", "items", "support")
     counts = pattern_subset_counts(patterns, 2, 2).where(F.col("support") >= F.lit(min_count))
     lookup = F.broadcast(cdict) if dictionary.broadcastable else cdict
     a = lookup.select(F.col("pos").alias("a_pos"), F.col("item").alias("a_item"),

@@ -86,7 +86,8 @@ def item_counts_with_total(tx: DataFrame, distinct: bool = False) -> DataFrame:
     the two.
     """
     items = F.array_distinct("items") if distinct else F.col("items")
-    present = F.filter(items, lambda x: x.isNotNull())
+    # A null basket is an empty one, and counts.
+    present = F.coalesce(F.filter(items, lambda x: x.isNotNull()), F.array().cast("array<string>"))
     marked = F.concat(present, F.array(F.lit(None).cast("string")))
     exploded = tx.select(F.explode(marked).alias("item"))
     return exploded.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("support"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import joined_items
 from tillroll.operators import candidates as cand
-from tillroll.operators import counting, support, transactions, validation
+from tillroll.operators import counting, rules, support, transactions, validation
 from tillroll.plans.duckdb_sql import mining_run_lines_sql
 from tillroll.plans.miner import BasketMiner
 from tillroll.plans.mining_job import run_mining_job
@@ -34,6 +34,11 @@ def transactions_of(spark: SparkSession, root: str) -> DataFrame:
     return basket_text_transactions(read_table(spark, root, "basket_text"))
 
 
+def _line_keys(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction without its text: copies of a line are whole copies."""
+    return read_table(spark, root, "basket_text").select(*BASKET_TEXT_KEYS).distinct()
+
+
 def miner_of(spark: SparkSession, root: str, min_support=MIN_SUPPORT, max_len=0) -> BasketMiner:
     return BasketMiner(transactions_of(spark, root), BASKET_TEXT_KEYS, min_support, max_len)
 
@@ -49,12 +54,12 @@ def read_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def transaction_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of transactions, blank lines included."""
-    return support.transaction_count(transactions_of(spark, root))
+    return support.transaction_count(_line_keys(spark, root))
 
 
 def support_threshold(spark: SparkSession, root: str) -> DataFrame:
     """``(n_txn, min_count)`` at 5% support, truncating."""
-    return support.support_threshold(transactions_of(spark, root), MIN_SUPPORT)
+    return support.support_threshold(_line_keys(spark, root), MIN_SUPPORT)
 
 
 def item_occurrence_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -191,6 +196,11 @@ def apriori_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return counting.frequent_itemsets(tx, threshold, BASKET_TEXT_KEYS)
 
 
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """All rules between the frequent itemsets, with support, confidence and lift."""
+    return rules.association_rules(apriori_frequent_itemsets(spark, root), transaction_count(spark, root))
+
+
 def basket_text_validation(spark: SparkSession, root: str) -> DataFrame:
     """Problems of every exported line; tab or CR lines are copied to a quarantine table.
 
@@ -367,6 +377,13 @@ fis(k, items, last, support) AS (
     GROUP BY f.k, f.items, l.item
     HAVING count(*) >= (SELECT min_count FROM th))
 SELECT k::INT AS k, items, support FROM fis"""
+ASSOCIATION_RULES_SQL = f"""WITH s AS ({APRIORI_FREQUENT_ITEMSETS_SQL}),
+n AS (SELECT count(*) AS n FROM (SELECT DISTINCT file_name, line_no FROM basket_text))
+SELECT x.items AS antecedent, y.items AS consequent, z.support,
+       z.support / x.support AS confidence, z.support / x.support * n / y.support AS lift
+FROM s z JOIN s x ON x.k < z.k AND list_has_all(z.items, x.items)
+     JOIN s y ON y.k = z.k - x.k AND list_has_all(z.items, y.items) AND NOT list_has_any(x.items, y.items), n
+WHERE z.support > 0"""
 BASKET_TEXT_VALIDATION_SQL = """WITH g AS (
     SELECT file_name, line_no, count(*)::INT AS copies, any_value(line) AS line
     FROM basket_text GROUP BY file_name, line_no),

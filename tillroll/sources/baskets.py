@@ -6,7 +6,7 @@ order, repeats kept) plus key columns that identify the basket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import tokenize
@@ -30,14 +30,26 @@ def basket_text_transactions(basket_text: DataFrame) -> DataFrame:
 
 
 def read_basket_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw basket text files, one transaction per line.
+    """Read raw basket text files, one transaction per line: ``(file_name, line_no, items)``.
 
     Lines end at LF, CR LF or CR. Order, repeated lines and blank lines are
-    kept (a blank line is an empty basket). ``file_name`` is the source file.
+    kept (a blank line is an empty basket). ``file_name`` is the address of the
+    source file and ``line_no`` the line's place in it, from 1; together they
+    are the transaction's key. Large files are read in blocks by many tasks:
+    lines are numbered inside their block, and blocks are offset by the lines
+    before them, so the numbers don't depend on how a file was split.
     """
-    raw = spark.read.text(path)
-    return raw.select(F.col("_metadata.file_path").alias("file_name"),
-                      tokenize("value").alias("items"))
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    blocks = raw.groupBy("file_name", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "_block", (
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    return raw.join(offsets, ["file_name", "_block"]).select(
+        "file_name", (F.col("_id") + F.col("_offset")).alias("line_no"), tokenize("value").alias("items"))
 
 
 def receipt_baskets(receipt_lines: DataFrame, with_first_scan: bool = False) -> DataFrame:
