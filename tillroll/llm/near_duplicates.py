@@ -10,7 +10,7 @@ shares a prefix token under every one of several orders. The steps:
    ones come back. A document with too few shared shingles has no partner.
 2. Documents with equal sets become one class.
 3. Documents are compared with a few hubs among those that share their prefix
-   tokens, in turns, which joins large groups of near copies at a cost in
+   tokens, in turns while a group is large, which joins near copies at a cost in
    proportion to their number.
 4. Pairs that still lie in different groups are found under every order,
    intersected, and compared. So no link between groups is lost, and pairs within
@@ -38,6 +38,8 @@ BUCKET_BYTES = 24 << 20
 ORDERS = 3
 #: How often documents are compared with hubs at most, before all that is left is compared.
 TURNS = 4
+#: Different sets in a group beyond which another turn is worth its cost: pairs across groups grow with the square.
+CROWD = 300
 
 SETS = ", ".join(["doc_id long", "n_shingles long", "tokens array<long>", *(f"prefix{k} array<long>" for k in range(1, ORDERS))])
 
@@ -221,6 +223,8 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
         if found.isEmpty():
             break
         groups = components(found if groups is None else found.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))).checkpoint()
+        if groups.groupBy("component").count().where(F.col("count") > CROWD).isEmpty():
+            break
     if groups is None:
         groups = components(found)
 
