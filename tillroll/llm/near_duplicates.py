@@ -177,8 +177,9 @@ def _hub_pairs(posted: list[DataFrame], groups: DataFrame | None, turn: int, per
     another one for each order and turn.
     """
     found = []
-    for k, rows in enumerate(posted):
-        held = _grouped(rows, groups).select("token", "doc_id", "n_shingles", "component")
+    # The first turn finds most links; later ones look at one order each, which moves less.
+    for k in range(len(posted)) if turn == 0 else [turn % len(posted)]:
+        held = _grouped(posted[k], groups).select("token", "doc_id", "n_shingles", "component")
         hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * ORDERS + k)), "doc_id", "n_shingles", "component")).alias("hub"))
         found.append(held.join(hub, "token").where((F.col("component") != F.col("hub.component")) & _sizes_allow(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
                      .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
