@@ -151,7 +151,7 @@ def test_case_j_tokenizing(spark, tmp_path):
     path = tmp_path / "baskets.txt"
     # Made-up export text for the test, with a tab, stray spaces and mixed line ends.
     path.write_bytes(b"1 2\r\n 3\t4 \r\r\n5")
-    got = [r["items"] for r in read_basket_files(spark, str(path)).collect()]
+    got = [r["items"] for r in read_basket_files(spark, str(path)).orderBy("line_no").collect()]
     assert got == [["1", "2"], ["3\t4"], [], ["5"]]
 
 
