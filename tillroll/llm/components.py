@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from tillroll.session import shared_dir
 
+#: Links for each task, and the fewest tasks: many small steps over few links would leave mostly empty files.
+LINKS_PER_TASK, LEAST_TASKS = 100_000, 8
 
-def _large_star(links: DataFrame) -> DataFrame:
+
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
     """Links every node's larger neighbours to the smallest node among it and its neighbours."""
     both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("least").alias("a"), "b").distinct()
+    return both.where("b > a").join(least, "a").select(F.col("least").alias("a"), "b").coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     """Links every node and its smaller neighbours to the smallest of them."""
     least = links.groupBy("b").agg(F.min("a").alias("least"))
     smaller = links.join(least, "b").where("a != least").select(F.col("least").alias("a"), F.col("a").alias("b"))
-    return smaller.union(least.select(F.col("least").alias("a"), "b")).distinct()
+    return smaller.union(least.select(F.col("least").alias("a"), "b")).coalesce(tasks).distinct().coalesce(tasks)
 
 
 def components(links: DataFrame, rounds: int = 40) -> DataFrame:
@@ -40,7 +43,8 @@ def components(links: DataFrame, rounds: int = 40) -> DataFrame:
         if found == state or not found[0]:
             break
         state = found
-        current = _small_star(_large_star(current)).checkpoint()
+        tasks = max(LEAST_TASKS, found[0] // LINKS_PER_TASK)
+        current = _small_star(_large_star(current.coalesce(tasks), tasks), tasks).checkpoint()
     else:
         raise RuntimeError(f"links are still joining after {rounds} rounds")
     return (current.select(F.col("b").alias("node"), F.col("a").alias("component"))
