@@ -29,15 +29,15 @@ from tillroll.session import shared_dir
 
 
 def _first_level(patterns: DataFrame) -> DataFrame:
-    exploded = patterns.select("positions", "n_txn", F.explode("positions").alias("_p"))
-    return exploded.select("positions", "n_txn", F.array("_p").alias("sub"), F.col("_p").alias("last"))
+    return _next_level(patterns.select(F.col("positions").alias("rest"), "n_txn",
+                                       F.array().cast("array<int>").alias("sub")))
 
 
 def _next_level(rows: DataFrame) -> DataFrame:
-    spread = rows.select("positions", "n_txn", "sub",
-                         F.explode(F.filter("positions", lambda x: x > F.col("last"))).alias("_p"))
-    return spread.select("positions", "n_txn", F.concat("sub", F.array("_p")).alias("sub"),
-                         F.col("_p").alias("last"))
+    """Every subset with one more position; ``rest`` keeps only the positions after it."""
+    spread = rows.select("rest", "n_txn", "sub", F.posexplode("rest").alias("_at", "_p"))
+    return spread.select(F.slice("rest", F.col("_at") + 2, F.size("rest")).alias("rest"), "n_txn",
+                         F.concat("sub", F.array("_p")).alias("sub"))
 
 
 def pattern_subset_counts(patterns: DataFrame, min_k: int, max_k: int) -> DataFrame:
@@ -172,7 +172,8 @@ def _apriori(patterns: DataFrame, dictionary: ItemDictionary, singles: DataFrame
         named = positions_to_items(counted, dictionary).select(
             F.lit(size).alias("k"), "items", "support")
         found.append(named)
-        rows = extended.join(counted.select("sub"), "sub", "left_semi").checkpoint(eager=True)
+        growing = extended.where(F.size("rest") > 0)
+        rows = growing.join(counted.select("sub"), "sub", "left_semi").checkpoint(eager=True)
     result = found[0]
     for nxt in found[1:]:
         result = result.unionByName(nxt)

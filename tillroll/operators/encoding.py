@@ -83,12 +83,3 @@ def pattern_counts_long(items: DataFrame, txn_cols: Sequence[str], item_col: str
 def encode_candidates(candidates: DataFrame, width: int) -> DataFrame:
     """Add the ``bitmap`` of each candidate, with the transactions' positions."""
     return candidates.withColumn("bitmap", bitmap_from_positions("positions", width))
-
-
-def positions_from_bitmap(bitmap: str, width: int):
-    """Column of the set positions of a rendered bitmap (the inverse of rendering)."""
-    if width <= 0:
-        return F.array().cast("array<int>")
-    seq = F.sequence(F.lit(0), F.lit(width - 1))
-    hits = F.transform(seq, lambda i: F.when(F.col(bitmap).substr(i + 1, F.lit(1)) == "1", i))
-    return F.filter(hits, lambda p: p.isNotNull()).cast("array<int>")

@@ -138,15 +138,16 @@ def frequent_items_of_long(items: DataFrame, txn_cols: list[str], item_col: str,
     return frequent_items(counts, threshold)
 
 
-def grouped_frequent_items_long(items: DataFrame, group_cols: list[str], txn_cols: list[str],
+def grouped_frequent_items_long(items: DataFrame, txns: DataFrame, group_cols: list[str],
                                 item_col: str, min_support) -> DataFrame:
-    """``grouped_frequent_items`` for transactions in long form.
+    """Frequent items computed separately inside each group of transactions in long form.
 
-    Every transaction must belong to one group. Counts group by item and by
-    transaction key only, so a transaction with very many rows is never
-    gathered into one task.
+    ``items`` has a row per item occurrence and ``txns`` one per transaction,
+    both with their group columns: the thresholds need no second look at the
+    items. Each group has its own transaction count and threshold. Returns
+    ``group_cols + (item, support, n_txn, min_count)``. No transaction is
+    gathered into one task, however many rows it has.
     """
-    txns = items.select(*group_cols, *txn_cols).distinct()
     thresholds = grouped_thresholds(txns.select(*group_cols), group_cols, min_support)
     counts = (items.where(F.col(item_col).isNotNull())
               .groupBy(*group_cols, F.col(item_col).alias("item"))
@@ -164,21 +165,3 @@ def grouped_thresholds(groups: DataFrame, group_cols: list[str], min_support) ->
     support = validate_support(min_support)
     counted = groups.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("bigint").alias("n_txn"))
     return counted.withColumn("min_count", min_count_from_support("n_txn", support))
-
-
-def grouped_frequent_items(tx: DataFrame, group_cols: list[str], min_support) -> DataFrame:
-    """Frequent items computed separately inside each group of transactions.
-
-    Each group has its own transaction count and threshold. Returns
-    ``group_cols + (item, support, n_txn, min_count)``. The per-group
-    thresholds have one row per group; adaptive execution broadcasts them at
-    run time when they are small, so a dominant group does not skew the join.
-    """
-    thresholds = grouped_thresholds(tx.select(*group_cols), group_cols, min_support)
-    exploded = (tx.select(*group_cols, F.explode("items").alias("item"))
-                .where(F.col("item").isNotNull()))
-    counts = exploded.groupBy(*group_cols, "item").agg(
-        F.count(F.lit(1)).cast("bigint").alias("support"))
-    joined = counts.join(thresholds, list(group_cols))
-    return (joined.where(F.col("support") >= F.col("min_count"))
-            .select(*group_cols, "item", "support", "n_txn", "min_count"))

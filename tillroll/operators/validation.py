@@ -26,18 +26,20 @@ def basket_text_profile(basket_text: DataFrame) -> DataFrame:
     ``copies`` counts the delivered rows of the line; the flags describe the
     text the tokenizer keeps (tabs, carriage returns, repeated items,
     non-ASCII characters, blank lines). ``quarantined`` marks tab or CR lines.
+    Rows are profiled before copies are merged, so no text is shuffled.
     """
-    lines = basket_text.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).cast("int").alias("copies"), F.any_value("line").alias("line"))
     items = tokenize("line")
-    profiled = lines.select(
-        "file_name", "line_no", "copies",
-        F.size(items).cast("int").alias("n_items"),
-        (F.size(items) == 0).alias("is_blank"),
-        (F.instr("line", "\t") > 0).alias("has_tab"),
-        (F.instr("line", "\r") > 0).alias("has_cr"),
-        (F.size(F.array_distinct(items)) < F.size(items)).alias("has_repeat"),
-        F.col("line").rlike(NON_ASCII).alias("has_non_ascii"))
+    flags = {
+        "n_items": F.size(items).cast("int"),
+        "is_blank": F.size(items) == 0,
+        "has_tab": F.instr("line", "\t") > 0,
+        "has_cr": F.instr("line", "\r") > 0,
+        "has_repeat": F.size(F.array_distinct(items)) < F.size(items),
+        "has_non_ascii": F.col("line").rlike(NON_ASCII),
+    }
+    rows = basket_text.select("file_name", "line_no", *(flag.alias(name) for name, flag in flags.items()))
+    profiled = rows.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).cast("int").alias("copies"), *(F.any_value(name).alias(name) for name in flags))
     return profiled.withColumn("quarantined", F.col("has_tab") | F.col("has_cr"))
 
 

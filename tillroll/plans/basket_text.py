@@ -24,7 +24,7 @@ from tillroll.plans.mining_job import run_mining_job
 from tillroll.session import new_work_dir
 from tillroll.sources.baskets import BASKET_TEXT_KEYS, basket_text_transactions
 from tillroll.sources.tables import read_table
-from tillroll.sources.text_sink import publish, tab_line
+from tillroll.sources.text_sink import check_writable, publish, tab_line
 
 MIN_SUPPORT = 0.05
 FIXED_MAX_LEN = 3
@@ -104,7 +104,9 @@ def order_by_length(spark: SparkSession, root: str) -> DataFrame:
     The ordered lines are also written as text (in ``row_order``) to a fresh
     folder under the shared folder.
     """
-    ordered = transactions.order_by_length(miner_of(spark, root).pruned, BASKET_TEXT_KEYS)
+    miner = miner_of(spark, root)
+    check_writable(miner.frequent)
+    ordered = transactions.order_by_length(miner.pruned, BASKET_TEXT_KEYS)
     publish(ordered.select(joined_items("items")), new_work_dir(spark, "pruned_by_length"))
     return ordered.select(*BASKET_TEXT_KEYS, "items", "length_key", "row_order")
 
@@ -223,6 +225,7 @@ def count_and_prune_run(spark: SparkSession, root: str) -> DataFrame:
     ``(result, line, length_key, row_order)``.
     """
     miner = miner_of(spark, root)
+    check_writable(miner.frequent)
     out = new_work_dir(spark, "count_and_prune")
     freq = miner.frequent.select(F.lit("frequent_items").alias("result"),
                                  tab_line("item", "support").alias("line"),

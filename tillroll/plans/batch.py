@@ -4,14 +4,15 @@ All requests are validated first, in one Spark pass over the request table.
 A request is rejected when its source is not ``basket_text`` or
 ``receipts``, its support is missing, NaN, infinite or negative, or its
 maximum length is missing. Each accepted run writes the full mining results
-under ``<output>/run_id=<id>``; a run that fails is reported as ``failed``
-and does not stop the others. The transactions of each source (and, for
+under ``<output>/run_id=<id>``; a run that fails is logged, reported as
+``failed`` with the figures it got to, and does not stop the others. The transactions of each source (and, for
 receipts, the de-duplicated lines the counting reads) are checkpointed once
 and shared by all runs that read them.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tillroll.session import new_work_dir, shared_dir
 from tillroll.sources import baskets as bk
 from tillroll.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 SOURCES = ("basket_text", "receipts")
 DONE, REJECTED, FAILED = "done", "rejected", "failed"
 
@@ -77,21 +80,33 @@ def run_requests(spark: SparkSession, root: str, output_root: str) -> DataFrame:
             continue
         tx, keys, long_items = inputs[request["source"]]
         out = f"{output_root.rstrip('/')}/run_id={run_id}"
+        job = MiningJob(tx, keys, out, request["min_support"], request["max_len"],
+                        long_items=long_items)
+        status = DONE
         try:
-            job = MiningJob(tx, keys, out, request["min_support"], request["max_len"],
-                            long_items=long_items)
             job.run()
-            threshold = spark.read.parquet(job._state("threshold")).first()
-            m = spark.read.parquet(job._state("frequent")).count()
-            max_k = spark.read.parquet(job._state("feasible")).agg(F.max("k")).first()[0]
-            top = cand.effective_max_len(max_k, request["max_len"])
-            summaries.append((run_id, DONE, int(threshold["n_txn"]), int(threshold["min_count"]),
-                              int(m), max_k, cand.candidate_total(m, top)))
         except Exception:
-            summaries.append((run_id, FAILED, None, None, None, None, None))
+            log.exception("mining run %s failed", run_id)
+            status = FAILED
+        summaries.append((run_id, status, *_figures(job)))
     return spark.createDataFrame(summaries, SUMMARY_SCHEMA)
 
 
+def _figures(job: MiningJob) -> tuple:
+    """``(n_txn, min_count, n_frequent, max_k, n_candidates)``, null where the run did not get that far."""
+    if not job.has_state("threshold"):
+        return (None,) * 5
+    threshold = job.read_state("threshold").first()
+    n_txn, min_count = int(threshold["n_txn"]), int(threshold["min_count"])
+    if not job.has_state("frequent"):
+        return n_txn, min_count, None, None, None
+    m = job.read_state("frequent").count()
+    if not job.has_state("feasible"):
+        return n_txn, min_count, m, None, None
+    max_k = job.read_state("feasible").agg(F.max("k")).first()[0]
+    return n_txn, min_count, m, max_k, cand.candidate_total(m, cand.effective_max_len(max_k, job.max_len))
+
+
 def mining_runs_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the requests of ``mining_runs`` into a fresh output folder."""
     return run_requests(spark, root, new_work_dir(spark, "mining_runs_batch"))

@@ -59,25 +59,27 @@ def region_of(region) -> F.Column:
 
 def frequent_items_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Frequent items per shop region, each region with its own threshold."""
-    items = line_items_of(spark, root)
     receipts = read_table(spark, root, "receipts").select("receipt_id", "shop_id")
     shops = read_table(spark, root, "shops").select("shop_id", "region")
-    located = items.join(receipts, "receipt_id", "left").join(shops, "shop_id", "left")
-    regional = located.select(
-        F.coalesce(region_of(F.col("region")), F.lit(UNKNOWN_REGION)).alias("region"),
-        "receipt_id", "item_code")
-    return support.grouped_frequent_items_long(regional, ["region"], ["receipt_id"], "item_code",
-                                               MIN_SUPPORT)
+    region = F.coalesce(region_of(F.col("region")), F.lit(UNKNOWN_REGION)).alias("region")
+
+    def located(rows: DataFrame) -> DataFrame:
+        return rows.join(receipts, "receipt_id", "left").join(shops, "shop_id", "left").select(
+            region, *rows.columns)
+
+    scanned = read_table(spark, root, "receipt_lines").select("receipt_id").distinct()
+    items = line_items_of(spark, root).select("receipt_id", "item_code")
+    return support.grouped_frequent_items_long(located(items), located(scanned).distinct(), ["region"],
+                                               "item_code", MIN_SUPPORT)
 
 
 def frequent_items_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Frequent items per calendar month (UTC) of each receipt's first scan."""
     lines = read_table(spark, root, "receipt_lines")
-    firsts = lines.groupBy("receipt_id").agg(
+    firsts = lines.where("receipt_id is not null").groupBy("receipt_id").agg(
         F.date_format(utc_date(F.min("scanned_at")), "yyyy-MM").alias("month"))
     monthly = bk.receipt_line_items(lines).join(firsts, "receipt_id")
-    return support.grouped_frequent_items_long(monthly, ["month"], ["receipt_id"], "item_code",
-                                               MIN_SUPPORT)
+    return support.grouped_frequent_items_long(monthly, firsts, ["month"], "item_code", MIN_SUPPORT)
 
 
 def frequent_items_with_names(spark: SparkSession, root: str) -> DataFrame:
