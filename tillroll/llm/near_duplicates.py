@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.packed import FOLDED, Texts, all_planes, buckets, from_planes, mix, per_text, pieces, to_planes, windows
+from tillroll.llm.packed import FOLDED, Texts, all_planes, buckets, from_planes, give_back, giving_back, mix, per_text, pieces, to_planes, windows
 from tillroll.session import new_work_dir
 
 WIDTH = 5
@@ -87,6 +87,7 @@ def shared_shingles(documents: DataFrame, percent: int) -> DataFrame:
                             a, b = cuts[k], cuts[k + 1]
                             yield pa.RecordBatch.from_pydict({"bucket": [k], "ids": [to_planes(own)], "hashes": [to_planes(np.diff(hashes[a:b], prepend=np.uint64(0)))], "number": [to_planes(number[a:b])],
                                                               "home_ids": [to_planes(own[mine])], "home_sizes": [to_planes(sizes[mine])]})
+            give_back()
 
     def share(rows: pa.Table) -> pa.Table:
         """Keeps the hashes that two documents or more have, and deals them out by document."""
@@ -133,8 +134,8 @@ def shared_shingles(documents: DataFrame, percent: int) -> DataFrame:
 
     dealt = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(
         deal, "bucket long, ids binary, hashes binary, number binary, home_ids binary, home_sizes binary")
-    shared = dealt.groupBy("bucket").applyInArrow(share, "part int, doc binary, token binary, held binary, home_ids binary, home_sizes binary")
-    return shared.groupBy("part").applyInArrow(gather, SETS)
+    shared = dealt.groupBy("bucket").applyInArrow(giving_back(share), "part int, doc binary, token binary, held binary, home_ids binary, home_sizes binary")
+    return shared.groupBy("part").applyInArrow(giving_back(gather), SETS)
 
 
 def _parts(texts: Texts, ids: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:

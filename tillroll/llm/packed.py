@@ -9,7 +9,8 @@ bytes inside a longer character.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,3 +147,23 @@ def from_planes(raw: pa.Scalar, dtype: str) -> np.ndarray:
 
 def all_planes(column: pa.ChunkedArray, dtype: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, dtype), *(from_planes(x, dtype) for x in column)])
+
+
+def give_back() -> None:
+    """Returns freed memory to the system: Spark keeps Python workers, and they would hold it beside later jobs."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU C library
+    if trim is not None:
+        trim(0)
+
+
+def giving_back(work: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The same work on a group, with its memory returned after it."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        try:
+            return work(rows)
+        finally:
+            give_back()
+
+    return run

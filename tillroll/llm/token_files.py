@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tillroll.llm.packed import FOLDED, PLAIN, pieces
+from tillroll.llm.packed import FOLDED, PLAIN, give_back, pieces
 from tillroll.llm.token_blocks import pack, unpack
 
 #: Ids after which a segment is closed.
@@ -160,6 +160,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
                     doc_ids, ids, held = [], [], 0
         if ids:
             yield segment()
+        doc_ids, ids = [], []
+        give_back()
 
     in_order.mapInArrow(segments, SEGMENT).write.parquet(path)
 
