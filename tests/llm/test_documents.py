@@ -107,6 +107,18 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs_of, odd_ro
     assert none.where(F.size("matches") > 0).count() == 0
 
 
+def test_mix_stops_only_when_no_document_fits(docs_of):
+    rng = random.Random(5)
+    rows = [(k, "word " * int(10 ** rng.uniform(0, 3.3)), f"s{k % 12}") for k in range(120)]
+    found = plan_mix(docs_of(rows)).report().collect()
+    sources = {k: f"s{k % 12}" for k, *_ in rows}
+    for source in set(sources.values()):
+        own = [r for r in found if sources[r.doc_id] == source]
+        left = own[0].target - sum(r.taken for r in own)
+        assert left >= 0
+        assert all(r.size > left for r in own if r.copies <= own[0].target // own[0].source_size)
+
+
 def test_mix_meets_targets_without_taking_a_document_more_than_twice(docs_of, odd_rows):
     rng = random.Random(2)
     rows = [(k, "word " * rng.randint(1, 80), f"s{k % 5}") for k in range(400)] + odd_rows

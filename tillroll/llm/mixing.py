@@ -2,14 +2,14 @@
 
 Every source has a target number of words. Copies that all its documents need
 are handed out first; for the rest, documents are ranked by random odds divided
-by inclusion odds and taken from the top until the words are spent. The ranking
+by inclusion odds and taken from the top, passing over those that are longer than
+the words left, until no further one fits. The ranking
 depends on the document alone, so reruns agree.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from tillroll.session import shared_dir
 BINS_PER_OCTAVE = 256
 #: Up to this many sources, a row of some hundred bytes for each is sent to every executor; beyond, Spark joins by key.
 BROADCAST_SOURCES = 100_000
+#: Stretches of ranks from which a source takes the documents of at most ``most`` words.
+RUNS = "array<struct<above:double,cut:double,most:double>>"
 
 
 def source_key(source: Column) -> Column:
@@ -59,22 +61,23 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
 
 
 def _cut(ranked: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
-    """For each of the n keys of ``wanted`` (key, words), the highest ``rank`` to take so that ``size`` sums to at most ``words``.
+    """For each of the n keys of ``wanted`` (key, words), the lowest ``rank`` whose ``size`` goes beyond ``words``, and the words left before it.
 
-    No source is sorted as a whole: sizes are summed by bins of rank, and only
-    the bin in which the words run out is looked at document by document.
+    Without such a rank, all documents fit and ``cut`` is infinite. No source is
+    sorted as a whole: sizes are summed by bins of rank, and only the bin in which
+    the words run out is looked at document by document.
     """
     binned = ranked.withColumn("bin", F.floor(BINS_PER_OCTAVE * F.log2("rank")))
     sums = binned.groupBy("key", "bin").agg(F.sum("size").alias("in_bin"))
     reached = F.sum("in_bin").over(Window.partitionBy("key").orderBy("bin"))
-    last = (sums.withColumn("before", reached - F.col("in_bin")).join(wanted, "key")
-            .where("before <= words and words < before + in_bin").select("key", "bin", "before", "words"))
+    summed = sums.withColumns({"before": reached - F.col("in_bin"), "all": F.sum("in_bin").over(Window.partitionBy("key"))}).join(wanted, "key")
+    last = summed.where("before <= words and words < before + in_bin").select("key", "bin", "before", "words")
     inside = binned.join(_few(last, n), ["key", "bin"]).withColumn(
         "reached", F.col("before") + F.sum("size").over(Window.partitionBy("key").orderBy("rank")))
-    return (inside.groupBy("key", "words")
-            .agg(F.max(F.when(F.col("reached") <= F.col("words"), F.struct("rank", "reached"))).alias("took"), F.min("rank").alias("low"), F.first("before").alias("before"))
-            .select("key", F.coalesce("took.rank", F.col("low") * (1 - 1e-12)).alias("cut"),
-                    (F.col("words") - F.coalesce("took.reached", "before")).alias("left")))
+    fits = F.col("reached") <= F.col("words")
+    cut = (inside.groupBy("key", "words", "before").agg(F.min(F.when(~fits, F.col("rank"))).alias("cut"), F.max(F.when(fits, F.col("reached"))).alias("took"))
+           .select("key", "cut", (F.col("words") - F.coalesce("took", "before")).alias("left")))
+    return cut.union(summed.where("all <= words").groupBy("key").agg(F.lit(float("inf")), F.first(F.col("words") - F.col("all"))))
 
 
 def _few(sources: DataFrame, n: int) -> DataFrame:
@@ -88,12 +91,12 @@ class Mix:
     n_sources: int
     sized: DataFrame
     sources: DataFrame
-    rounds: int
     seed: int
 
     def copies(self) -> Column:
         """Copies of a document joined with its row of ``sources``."""
-        extra = reduce(lambda a, b: a | b, [(F.col("rank") <= F.col(f"cut{k}")) & (F.col("size") <= F.col(f"most{k}")) for k in range(self.rounds)])
+        rank, size = F.col("rank"), F.col("size")
+        extra = F.exists("runs", lambda run: (rank > run["above"]) & (rank < run["cut"]) & (size <= run["most"]))
         return (F.col("whole") + F.when((F.col("size") > 0) & extra, 1).otherwise(0)).cast("int")
 
     def report(self) -> DataFrame:
@@ -109,12 +112,12 @@ def _sized(documents: DataFrame, seed: int) -> DataFrame:
 
 
 def plan_mix(documents: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-             rounds: int = 3, seed: int = 11) -> Mix:
+             seed: int = 11) -> Mix:
     """Decides how often each document is taken.
 
     ``size`` is a document's number of words. A source takes its target's whole
-    multiples of every document, then ranked documents for the rest; what the last
-    one would overshoot is filled by smaller documents in further rounds. No
+    multiples of every document, then ranked documents for the rest; what one of them
+    would overshoot is filled by smaller ones further down, until none fits. No
     document is taken more than ``ceil(most)`` times. Null and blank texts have
     size 0 and are not taken beyond whole copies; rows with equal doc_id and text
     are taken alike; a null source is a source of its own; an empty table gives an
@@ -124,19 +127,19 @@ def plan_mix(documents: DataFrame, *, weights: tuple[float, ...] = (5, 2, 1), sh
     sized = _sized(documents.select("doc_id", "source", "text"), seed).select("doc_id", "key", "rank", "size").checkpoint()
     targets = source_targets(sized.groupBy("key").agg(F.sum("size").alias("source_size")), weights, share, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    sources = targets.withColumn("whole", whole).withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")).checkpoint()
+    sources = targets.withColumns({"whole": whole, "above": F.lit(0.0), "runs": F.array().cast(RUNS)})
+    sources = sources.withColumn("left", F.col("target") - F.col("whole") * F.col("source_size")).checkpoint()
     n = sources.count()
-    rest = sized.where("size > 0")
-    for k in range(rounds):
-        limit = F.lit(float("inf")) if k == 0 else F.col("left")
-        sources = sources.withColumn(f"most{k}", limit)
-        open_ = rest.join(_few(sources.select("key", f"most{k}"), n), "key").where(F.col("size") <= F.col(f"most{k}"))
-        found = _cut(open_.select("key", "rank", "size"), sources.select("key", F.col("left").alias("words")), n)
-        sources = (sources.withColumnRenamed("left", "had").join(found, "key", "left")
-                   .withColumn(f"cut{k}", F.coalesce("cut", F.lit(0.0))).withColumn("left", F.coalesce("left", "had")).drop("cut", "had").checkpoint())
-        taken = F.col("rank") <= F.col(f"cut{k}")
-        rest = rest.join(_few(sources.select("key", f"cut{k}", f"most{k}"), n), "key").where(~(taken & (F.col("size") <= F.col(f"most{k}")))).select(*sized.columns)
-    return Mix(n, sized, sources, rounds, seed)
+    while True:
+        # Each round ends a source's run at the first document that is too long; only what lies beyond and fits stays open.
+        open_ = sized.join(_few(sources.select("key", "above", "left"), n), "key").where("size > 0 and size <= left and rank > above")
+        found = _cut(open_.select("key", "rank", "size"), sources.select("key", F.col("left").alias("words")), n).withColumnRenamed("left", "still").checkpoint()
+        if found.isEmpty():
+            return Mix(n, sized, sources, seed)
+        run = F.array(F.struct("above", "cut", F.col("left").alias("most")))
+        sources = (sources.join(found, "key", "left")
+                   .withColumn("runs", F.when(F.col("cut").isNull(), F.col("runs")).otherwise(F.concat("runs", run)))
+                   .withColumns({"above": F.coalesce("cut", F.lit(float("inf"))), "left": F.coalesce("still", "left")}).drop("cut", "still").checkpoint())
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
