@@ -18,6 +18,7 @@ from tillroll.llm.decontamination import with_benchmark_matches
 from tillroll.llm.lm_scoring import score_documents
 from tillroll.llm.mixing import mixed_documents, plan_mix
 from tillroll.llm.near_duplicates import near_duplicate_groups
+from tillroll.llm.queries import language_model_scores
 from tillroll.llm.token_files import document_tokens, read_token_files, write_token_files
 from tillroll.session import new_work_dir
 
@@ -167,6 +168,13 @@ def test_token_files_hold_the_tokenizers_ids(spark, docs_of, odd_rows):
         start += len(ids)
 
 
+def test_registered_language_model_counts_trigrams(spark, docs_of, tmp_path):
+    docs = docs_of(variants(40))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found, expected = ({r.doc_id: r.log_score for r in x.collect()} for x in (language_model_scores(spark, str(tmp_path)), score_documents(docs, order=3)))
+    assert found == pytest.approx(expected)
+
+
 def test_empty_tables_give_empty_results(spark, docs_of):
     none = docs_of([(1, "a")]).limit(0)
     path = new_work_dir(spark, "test-tokens")

@@ -25,6 +25,17 @@ SLICE_BYTES = 12 << 20
 BACKOFF = 0.4
 
 
+def _shrunk(values: np.ndarray) -> bytes:
+    """An array's bytes by planes, with an entropy code: the shuffle's own compression only finds repeats."""
+    planes = to_planes(values)
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _restored(raw: pa.Scalar, dtype: str) -> np.ndarray:
+    raw = raw.as_py()
+    return from_planes(pa.scalar(pa.decompress(raw[8:], int.from_bytes(raw[:8], "little"), "zstd", asbytes=True)), dtype)
+
+
 def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of some texts, and the number of the text each is in."""
     found = [(words, rows + begin) for begin, piece in pieces(texts) for words, rows, _ in [piece.spans(FOLDED)]]
@@ -68,22 +79,22 @@ def score_documents(documents: DataFrame, *, order: int = 2, least: int = 2) ->
         cuts = np.searchsorted(buckets(grams, n), np.arange(n + 1))
         full = [k for k in range(n) if cuts[k] < cuts[k + 1]]
         return pa.table({"part": pa.array(full, pa.int32()), "slice": pa.array([key[0].as_py()] * len(full), pa.int32()),
-                         "grams": pa.array([to_planes(np.diff(grams[cuts[k] : cuts[k + 1]], prepend=np.uint64(0))) for k in full], pa.binary()),
-                         "counts": pa.array([to_planes(counts[cuts[k] : cuts[k + 1]].astype("u4")) for k in full], pa.binary())})
+                         "grams": pa.array([_shrunk(np.diff(grams[cuts[k] : cuts[k + 1]], prepend=np.uint64(0))) for k in full], pa.binary()),
+                         "counts": pa.array([_shrunk(counts[cuts[k] : cuts[k + 1]].astype("u4")) for k in full], pa.binary())})
 
     def total_up(rows: pa.Table) -> pa.Table:
-        own = [np.cumsum(from_planes(x, "u8"), dtype=np.uint64) for x in rows["grams"]]
+        own = [np.cumsum(_restored(x, "u8"), dtype=np.uint64) for x in rows["grams"]]
         _, which = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.bincount(which, np.concatenate([from_planes(x, "u4") for x in rows["counts"]]))[which].astype("u8")
+        totals = np.bincount(which, np.concatenate([_restored(x, "u4") for x in rows["counts"]]))[which].astype("u8")
         back = np.split(totals, np.cumsum([len(x) for x in own])[:-1])
-        return pa.table({"slice": rows["slice"], "part": rows["part"], "totals": pa.array(map(to_planes, back), pa.binary())})
+        return pa.table({"slice": rows["slice"], "part": rows["part"], "totals": pa.array(map(_shrunk, back), pa.binary())})
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         words, rows = _words(texts["text"])
         grams, begins = _grams(words, rows, order)
         # Partitions are ranges of hashes, so their totals follow the sorted n-grams.
-        totals = np.concatenate([np.zeros(0, "u8"), *(from_planes(x, "u8") for x in found.sort_by("part")["totals"])]).astype(float)
-        counts = totals[np.searchsorted(np.unique(grams), grams)]
+        totals = np.concatenate([np.zeros(0, "u8"), *(_restored(x, "u8") for x in found.sort_by("part")["totals"])]).astype(float)
+        counts = totals[np.unique(grams, return_inverse=True)[1]]
         scores = word_scores(np.split(counts, np.cumsum([len(b) for b in begins])[:-1]), begins, total, least) if len(words) else np.zeros(0)
         return pa.table({"doc_id": texts["doc_id"], "n_words": np.bincount(rows, minlength=len(texts)),
                          "log_score": np.bincount(rows, scores, minlength=len(texts)).astype(float)})

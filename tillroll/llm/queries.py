@@ -48,8 +48,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Stupid-backoff score of every document under the bigrams of all documents."""
-    return lm_scoring.score_documents(table(spark, root, "documents"))
+    """Stupid-backoff score of every document under the trigrams of all documents."""
+    return lm_scoring.score_documents(table(spark, root, "documents"), order=3)
 
 
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
