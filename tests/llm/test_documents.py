@@ -155,7 +155,7 @@ def test_mix_meets_targets_without_taking_a_document_more_than_twice(docs_of, od
 
 def test_token_files_hold_the_tokenizers_ids(spark, docs_of, odd_rows):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = [(5, "It's an OLD house, isn't it? 12.5% <|endoftext|> <|ENDOFTEXT|>"), (3, "ÉTÉ été naïve\xa0x ½ _a_ don't!!"), *variants(40, 9)][:40] + odd_rows
+    rows = [(5, "It's an OLD house, isn't it? 12.5% <|endoftext|> <|ENDOFTEXT|>"), (3, "ÉTÉ été naïve\xa0x ½ _a_ don't!!"), (4, "ΟΔΟΣ ΛΟΓΟΣ, Σ ΣΑΣ! E\u0301TE\u0301 İZMİR"), *variants(40, 9)][:40] + odd_rows
     rows = [(k, text) for k, (_, text, *_) in enumerate(rows)]
     path = new_work_dir(spark, "test-tokens")
     write_token_files(docs_of(rows), path, tokenizer, 2)

@@ -9,7 +9,6 @@ files follow ascending doc_id.
 from __future__ import annotations
 
 import os
-import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -47,7 +46,7 @@ class WordEncoder:
     """
 
     _PROBE = ("Ab, c'd 12.5 x", "ÉTÉ (naïve)\tz\n中文!", "a  b", "x.\r\n.y")
-    _LETTERS = ("a", "the", "unhappiness", "été", "中文", "straße")
+    _LETTERS = ("a", "the", "unhappiness", "été", "中文", "straße", "ΟΔΟΣ", "ΛΟΓΟΣ", "İZMİR")
     _SIGNS = b".,!?;:&*%$#"
 
     def __init__(self, path: str):
@@ -57,11 +56,17 @@ class WordEncoder:
         self.signs: dict[bytes, bytes] = {}
         self.by_word = all(self._encode(text) == b"".join(map(self._encode, text.split())) for text in self._PROBE)
         self.folds = all(self._encode(text) == self._encode(text.lower()) for text in self._PROBE)
-        self.by_letters = self.folds and all(self._letters(w) == self._encode(w) and self._letters(w) + self._encode("!,") == self._encode(w + "!,") for w in self._LETTERS)
+        self.normal = self.tokenizer.normalizer
+        self.by_letters = self.folds and self.normal is not None and all(
+            self._letters(self._folded(w)) + self._encode(end) == self._encode(w + end) for w in self._LETTERS for end in ("", "!,"))
 
     def _encode(self, text: str) -> bytes:
         return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def _folded(self, word: str) -> str:
+        # Python's lower() looks at a letter's neighbours (a sigma at a word's end), tokenizers don't.
+        return word.lower() if word.isascii() else self.normal.normalize_str(word)
+
     def _letters(self, word: str) -> bytes:
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(_byte_letters())
@@ -70,8 +75,8 @@ class WordEncoder:
     def _word(self, text: bytes) -> bytes:
         if self.by_letters:
             body = text.rstrip(self._SIGNS)
-            word = body.decode().lower()
-            if word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word)):
+            word = self._folded(body.decode())
+            if word.isalpha():
                 signs = text[len(body) :]
                 if signs not in self.signs:
                     self.signs[signs] = self._encode(signs.decode())
