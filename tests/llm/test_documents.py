@@ -108,6 +108,14 @@ def test_benchmark_items_are_found_whole_and_nearly_whole(spark, docs_of, odd_ro
     assert none.where(F.size("matches") > 0).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark, docs_of):
+    rows = [(1, "They said: Too  short, again"), (2, "too long and short"), (3, "前言。今天天气很好，我们去公园散步吧。后记"), (4, "今天天气不好"),
+            (5, "ก่อนวันนี้อากาศดีมากหลัง"), (6, "one “curly” quote"), (7, None)]
+    benchmark = spark.createDataFrame([(1, "too short"), (2, "今天天气很好我们去公园散步吧"), (3, "วันนี้อากาศดีมาก"), (4, "curly quote"), (5, "公园"), (6, "?!")], "item_id long, text string")
+    found = with_benchmark_matches(docs_of(rows), benchmark).collect()
+    assert {r.doc_id: {m.item_id: m.containment for m in r.matches} for r in found} == {1: {1: 1.0}, 2: {}, 3: {2: 1.0, 5: 1.0}, 4: {}, 5: {3: 1.0}, 6: {4: 1.0}, 7: {}}
+
+
 def test_mix_stops_only_when_no_document_fits(docs_of):
     rng = random.Random(5)
     rows = [(k, "word " * int(10 ** rng.uniform(0, 3.3)), f"s{k % 12}") for k in range(120)]
