@@ -26,9 +26,12 @@ def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near duplicates."""
+    """Keeps the document with the smallest id of each group of near duplicates, and one row of each id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    first = docs.join(groups.where("component_id != doc_id").select("doc_id"), "doc_id", "left_anti")
+    # Rows without an id are documents of their own.
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return first.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_near_duplicates
 from tillroll.llm.components import components
 from tillroll.llm.decontamination import with_benchmark_matches
 from tillroll.llm.lm_scoring import score_documents
@@ -183,6 +184,13 @@ def test_registered_language_model_counts_trigrams(spark, docs_of, tmp_path):
     assert found == pytest.approx(expected)
 
 
+def test_one_row_of_each_document_survives_near_duplicates(docs_of):
+    text = " ".join(f"w{k}" for k in range(30))
+    docs = docs_of([(1, text), (1, text), (2, text), (3, "something else"), (None, "no id"), (None, "no id either")])
+    assert sorted((r.doc_id or 0, r.text) for r in drop_near_duplicates(docs.sparkSession, docs, "").collect()) == [
+        (0, "no id"), (0, "no id either"), (1, text), (3, "something else")]
+
+
 def test_empty_tables_give_empty_results(spark, docs_of):
     none = docs_of([(1, "a")]).limit(0)
     path = new_work_dir(spark, "test-tokens")
