@@ -72,6 +72,15 @@ def test_secrets_are_told_from_addresses_and_numbers(docs_of):
     assert all(r.secret == (r.doc_id % 4 == 0) for r in found)
 
 
+def test_values_of_credential_names_are_candidates_whatever_they_look_like(docs_of):
+    # The passwords and keys are made up for this test.
+    values = {1: ("password = {}", "hunter2"), 2: ("DB_PASSWORD='{}'", "p4 ss!#$"), 3: ('{{"api_key": "{}"}}', "abcdefghijklmnopqrst"), 4: ("see (pwd: {}), then", "T!g3r#"),
+              5: ("https://example.com/?token={}&page=2", "abcdef"), 6: ("secret => {}.", "P@ss.w0rd$"), 7: ("auth = `{}`", "é中")}
+    rows = [(k, form.format(value)) for k, (form, value) in values.items()] + [(8, "the password was changed = often")]
+    found = secret_forest.secret_candidates(docs_of(rows)).collect()
+    assert {r.doc_id: r.value for r in found} == {k: value for k, (_, value) in values.items()} and len(found) == len(values)
+
+
 PAGE = ("<html><head><title>T</title><style>p{{}}</style></head><body><nav><a href='/'>Home {n}</a></nav><div class='cookie-notice'>We use cookies</div>"
         "<div><h1>Story &amp; title {n}</h1><p>First <b>bold</b>\n text {n}.<p>Second&nbsp;block {n}<br>goes on</p><p>Read our terms</p></div><!-- x -->"
         "<form>Name</form><footer>&copy; site</footer><script>if (a < b) {{}}</script></body>")

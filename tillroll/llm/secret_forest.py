@@ -1,7 +1,7 @@
 """Secrets in documents: candidate strings, sifted by a random forest.
 
-Anything long with a digit in it may be a key or a password, and most of it is
-not. A forest trained on labelled findings tells them apart by their length, the
+Anything long with a digit in it may be a key or a password, and so may any value
+assigned to a credential's name; most of it is not. A forest trained on labelled findings tells them apart by their length, the
 changes between kinds of characters, how much of them a dictionary covers, whether
 they are part of a path or an address, and the words beside them. All of it runs
 as Spark expressions and Spark's own forest.
@@ -21,13 +21,21 @@ from pyspark.sql import functions as F
 from tillroll.session import shared_dir
 
 _IN = "A-Za-z0-9+/_.@-"
-#: A run of at least 16 characters of keys, paths and addresses with a digit among them.
-CANDIDATE = rf"(?<![{_IN}])(?=[A-Za-z+/_.@-]*+[0-9])[{_IN}]{{16,}}+"
+_NAME = r"(?i:api_?key|key|token|secret|password|passwd|pwd|credential|auth)"
+#: A credential's name and the sign that assigns a value to it.
+ASSIGNED = _NAME + r"s?[\"'`]?\s{0,2}(?::=?|={1,3}>?)\s{0,2}"
+#: A value in quotes, up to the closing one; a parameter of an address; or all up to a space, without the signs that end a clause.
+_VALUE = "|".join([*(rf"(?<={ASSIGNED}{q})[^{q}\r\n]++" for q in "\"'`"),
+                   rf"(?<={ASSIGNED})(?:[{_IN}]++(?=&\w{{1,32}}=)|(?![\"'`]|(?<=[:=])[=>])\S*[^\s\"'`.,;)}}\]])"])
+#: Any value assigned to a credential's name (the short conditions first, as they rule most places out), or a run of at
+#: least 16 characters of keys, paths and addresses with a digit among them.
+CANDIDATE = (rf"(?<=[\s:=>\"'`])(?<=[:=>][\s\"'`]{{0,3}})(?:{_VALUE})"
+             rf"|(?<![{_IN}])(?=[A-Za-z+/_.@-]*+[0-9])[{_IN}]{{16,}}+")
 #: Characters kept on either side of a candidate.
 BESIDE = 48
 
-SECRET_WORD = r"(?i)(api_?key|key|token|secret|password|passwd|pwd|credential|auth)"
-ADDRESS = r"(?i)(@|://|www\.|\.[a-z]{2,6}$)"
+SECRET_WORD = _NAME
+ADDRESS = r"(?i)(\w@[\w-]+\.\w|://|www\.|\.[a-z]{2,6}$)"
 
 
 def secret_candidates(documents: DataFrame) -> DataFrame:
@@ -83,12 +91,14 @@ def settled_label() -> Column:
     """1 or 0 for candidates that their format settles, null for the others.
 
     Stands in for reviewed findings: well-known key formats and values assigned to a
-    credential's name are secrets; addresses, file names and plain numbers are not.
+    credential's name are secrets; addresses, file names, other plain numbers and
+    words of a sentence that goes on ("the key: patience and practice") are not.
     """
     value = F.col("value")
-    named = F.col("before").rlike(SECRET_WORD + r"\s{0,2}[:=]\s{0,2}[\"'`]?$")
+    named = F.col("before").rlike(ASSIGNED + r"[\"'`]?$")
+    prose = value.rlike(r"^\p{L}\p{Ll}*$") & F.col("before").rlike(r"\s$") & F.col("after").rlike(r"^,?\s+\p{Ll}")
     return (F.when(value.rlike(r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abps]-[A-Za-z0-9-]{20,})$"), 1)
-            .when(value.rlike(ADDRESS) | value.rlike(r"^[0-9._/+-]+$"), 0).when(named, 1))
+            .when(value.rlike(ADDRESS) | prose, 0).when(named, 1).when(value.rlike(r"^[0-9._/+-]+$"), 0))
 
 
 @dataclass
