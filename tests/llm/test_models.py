@@ -95,3 +95,12 @@ def test_pages_lose_what_their_site_repeats(spark):
         assert found[n].text == f"Story & title {n}\nFirst bold text {n}.\nSecond block {n} goes on"
         assert found[n].n_chars == len(found[n].text)
     assert [found[k].text for k in range(100, 105)] == ["", "", "Cut off < here", "a < b and c", "Head\nIn"]
+
+
+def test_copies_of_a_page_keep_their_article(spark):
+    rows = [(n, f"https://site.example.com/{n}", PAGE.format(n=n if n < 12 else 0)) for n in range(150)]
+    found = html_templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(found) == 150
+    for r in found:
+        n = r.page_id if r.page_id < 12 else 0
+        assert r.text == f"Story & title {n}\nFirst bold text {n}.\nSecond block {n} goes on"

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-#: Pages a host must have before a text that stands on them counts as fixed.
+#: Different pages a host must have before a text that stands on them counts as fixed.
 LEAST_PAGES = 8
-#: Share of a host's pages that a group of tokens must reach.
+#: Share of a host's different pages that a group of tokens must reach.
 LEAST_SHARE = 0.9
 #: Tokens that a group must have, its tags included.
 LEAST_TOKENS = 4
@@ -125,15 +125,17 @@ def host(url: Column) -> Column:
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """Fixed texts (``fixed``, token hashes) of every host with enough pages.
 
-    ``pages`` has ``host``, ``page_id`` and ``html``. An occurrence vector is kept as
+    ``pages`` has ``host`` and ``html``. Copies of a page count once, or the article
+    of a page with many copies would look like a part of the template. An occurrence vector is kept as
     the sum, over the pages, of a hash of the page times the occurrences: equal
     vectors have equal sums, whatever the number of pages, and tasks add up their
     own pages before anything is shuffled.
     """
-    tokens = pages.select("host", "page_id", F.explode(page_tokens("html")).alias("t")).select("host", "page_id", "t.*")
-    mark = F.pmod(F.xxhash64("page_id"), F.lit((1 << 61) - 1)).cast("decimal(38,0)") * F.col("times")
+    different = pages.select("host", F.sha2("html", 256).alias("page"), page_tokens("html").alias("tokens")).dropDuplicates(["host", "page"])
+    tokens = different.select("host", "page", F.explode("tokens").alias("t")).select("host", "page", "t.*")
+    mark = F.pmod(F.xxhash64("page"), F.lit((1 << 61) - 1)).cast("decimal(38,0)") * F.col("times")
     vectors = tokens.groupBy("host", "token").agg(F.sum(mark).alias("vector"), F.count("*").alias("reach"), F.max("is_text").alias("is_text"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
+    sizes = different.groupBy("host").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= LEAST_PAGES)
     common = vectors.join(sizes, "host").where(F.col("reach") >= LEAST_SHARE * F.col("n_pages"))
     classes = common.groupBy("host", "vector").agg(F.count("*").alias("size"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts"))
     return classes.where(F.col("size") >= LEAST_TOKENS).groupBy("host").agg(F.flatten(F.collect_list("texts")).alias("fixed"))
