@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    dataset_manifest,
     decision_list,
     decontamination,
     html_templates,
@@ -97,3 +98,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.fit_toxicity(documents, table(spark, root, "labels").where(~held_out))
     return (toxicity.score_toxicity(documents.select("doc_id", "text"), model, "score")
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proves every document's place in the dataset, and checks copies that lost their line ends.
+
+    Half of the documents (by a checksum of their id) are compared with a copy
+    whose text has no line feeds: ``verified`` tells which copies still give the
+    dataset's root.
+    """
+    def leaf(text: Column) -> Column:
+        return dataset_manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+
+    text = F.col("text")
+    copied = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0) & text.contains("\n")
+    rows = table(spark, root, "documents").select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("id"), leaf(text).alias("leaf"),
+        F.when(copied, leaf(F.replace(text, F.lit("\n"), F.lit("")))).alias("changed"))
+    proofs = dataset_manifest.prove_rows(rows.select("tree", "id", "leaf", F.coalesce("changed", "leaf").alias("now")))
+    return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"),
+                         (F.col("folded") == F.col("root")).alias("verified"), F.col("copied").alias("n_copied"))
