@@ -22,6 +22,7 @@ from tillroll.llm import (
     near_duplicates,
     quality_votes,
     secret_forest,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -118,3 +119,9 @@ def dataset_proofs(spark: SparkSession, root: str) -> DataFrame:
     proofs = dataset_manifest.prove_rows(rows.select("tree", "id", "leaf", F.coalesce("changed", "leaf").alias("now")))
     return proofs.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"),
                          (F.col("folded") == F.col("root")).alias("verified"), F.col("copied").alias("n_copied"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level tokenizer and a piece model cut every document, and how usual its pairs of ids are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(table(spark, root, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
