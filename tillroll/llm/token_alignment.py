@@ -38,7 +38,7 @@ STRETCH_CHARS = 1 << 16
 #: Neighbouring fragments that one step of the tree joins.
 FAN = 8
 #: Token pairs after which a slice is closed.
-SLICE_LINKS = 4_000_000
+SLICE_LINKS = 1_000_000
 
 #: A single space between other characters: no token of either kind reaches across its left side.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
