@@ -58,7 +58,7 @@ class WordEncoder:
         self.folds = all(self._encode(text) == self._encode(text.lower()) for text in self._PROBE)
         self.normal = self.tokenizer.normalizer
         self.by_letters = self.folds and self.normal is not None and all(
-            self._letters(self._folded(w)) + self._encode(end) == self._encode(w + end) for w in self._LETTERS for end in ("", "!,"))
+            self._letters(self._folded(w)) + self._encode(end) == self._encode(w + end) for w in self._LETTERS if self._folded(w).isalpha() for end in ("", "!,"))
 
     def _encode(self, text: str) -> bytes:
         return _bytes(self.tokenizer.encode(text, add_special_tokens=False).ids)
