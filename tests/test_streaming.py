@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections import Counter
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tillroll.streaming.item_counts import (
     read_item_counts,
     start_item_count_stream,
 )
+from tillroll.streaming.itemsets import basket_table, read_itemsets, start_itemset_stream
 from tillroll.streaming.receipt_merge import read_current_baskets, start_receipt_merge_stream
 
 
@@ -102,3 +106,20 @@ def test_daily_counts_close_days_and_drop_late_changes(spark):
     assert ("2026-03-04", "a", 1) in got
     assert all(item != "late" for _, item, _ in got)
     assert all(day != "2026-03-07" for day, _, _ in got)
+
+
+def test_itemsets_are_current_after_late_and_repeated_lines(spark):
+    work = new_work_dir(spark, "itemset_stream")
+    lines = [("a", k, text) for k, text in enumerate(["1 2", "1", "", "1 3 3", "2 3", "3 2", "2 3 1", " 3  2 ", "9"])]
+    waves = [lines[:4], lines[2:7], lines[4:]]
+    seen = {}
+    for n, wave in enumerate(waves):
+        spark.createDataFrame(wave, BASKET_TEXT).coalesce(1).write.mode("append").parquet(f"{work}/landing")
+        _finish(start_itemset_stream(spark, f"{work}/landing", f"{work}/table", f"{work}/checkpoint", 0.4))
+        seen |= {k: set(text.split()) for _, k, text in wave}
+        least = math.floor(len(seen) * 0.4)
+        counts = Counter(c for s in seen.values() for k in range(1, 4) for c in combinations(sorted(s), k))
+        found = {tuple(r["items"]): r["support"] for r in read_itemsets(spark, f"{work}/table").collect()}
+        assert found == {c: m for c, m in counts.items() if m >= least}
+        if n == 0:
+            basket_table(spark, f"{work}/table").compact()

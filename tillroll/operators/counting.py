@@ -155,6 +155,24 @@ def frequent_itemsets_long(items: DataFrame, txn_cols: Sequence[str], item_col:
     return _apriori(patterns, dictionary, singles, threshold.first()["min_count"], max_size)
 
 
+def frequent_itemsets_of_patterns(patterns: DataFrame, min_support) -> DataFrame:
+    """``frequent_itemsets`` for transactions that are already counted by what they hold.
+
+    ``patterns`` has each different set of ``items`` once, with its number of
+    transactions ``n_txn``; the empty set stands for transactions without items.
+    """
+    shared_dir(patterns.sparkSession)
+    each = patterns.select(F.col("items").alias("held"), "n_txn", F.explode("items").alias("item"))
+    total = patterns.agg(F.coalesce(F.sum("n_txn"), F.lit(0)).alias("support")).select(F.lit(None).cast("string").alias("item"), "support")
+    counts, threshold = split_counts(each.groupBy("item").agg(F.sum("n_txn").alias("support")).union(total), min_support)
+    singles = frequent_items(counts, threshold).checkpoint(eager=True)
+    dictionary = build_dictionary(singles, materialize=False)
+    # Sets that differ in rare items only become one.
+    sets = each.join(dictionary.entries, "item").groupBy("held", "n_txn").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
+    merged = sets.groupBy("positions").agg(F.sum("n_txn").cast("bigint").alias("n_txn"))
+    return _apriori(merged, dictionary, singles, threshold.first()["min_count"], None)
+
+
 def _apriori(patterns: DataFrame, dictionary: ItemDictionary, singles: DataFrame, min_count: int,
              max_size: int | None) -> DataFrame:
     patterns = patterns.checkpoint(eager=True)

@@ -75,3 +75,21 @@ fis(k, items, last, support) AS (
     GROUP BY f.k, f.items, l.item
     HAVING count(*) >= (SELECT min_count FROM th))
 SELECT k::INT AS k, items, support FROM fis"""
+
+
+def grown_itemsets_sql(tx_cte: str, min_support: float) -> str:
+    """Common table expressions up to ``fis(k, items, support)``: itemsets of at least min_count transactions, 2 at least.
+
+    ``tx_cte`` defines ``tx`` with the distinct ``items`` of each transaction. Sets grow
+    by items that follow in the transactions holding them, which suits low supports.
+    """
+    return f"""WITH RECURSIVE {tx_cte},
+th AS (SELECT greatest(2, floor(count(*)::REAL::DOUBLE * {min_support}::DOUBLE))::BIGINT AS min_count FROM tx),
+singles AS (SELECT item, count(*)::BIGINT AS support FROM (SELECT unnest(items) AS item FROM tx) GROUP BY item HAVING count(*) >= (SELECT min_count FROM th)),
+kept AS (SELECT list_filter(items, lambda x: list_contains(vocab, x)) AS s FROM tx, (SELECT list(item) AS vocab FROM singles)),
+fis(k, items, support) AS (
+    SELECT 1, [item], support FROM singles
+    UNION ALL
+    SELECT any_value(k) + 1, list_append(items, item), count(*)::BIGINT
+    FROM (SELECT f.k, f.items, unnest(t.s) AS item FROM fis f JOIN kept t ON list_has_all(t.s, f.items))
+    WHERE item > items[-1] GROUP BY items, item HAVING count(*) >= (SELECT min_count FROM th))"""

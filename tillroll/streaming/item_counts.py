@@ -20,84 +20,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions import tokenize
-from tillroll.sources.files import Storage
 from tillroll.sources.schemas import BASKET_TEXT
-from tillroll.sources.text_sink import publish
+from tillroll.streaming.count_table import CountTable
 
 COUNT_SCHEMA = "item string, support bigint"
 
 
-def _batch_folder(table_dir: str, batch_id: int) -> str:
-    return f"{table_dir.rstrip('/')}/batches/batch={int(batch_id):012d}"
+def _table(spark: SparkSession, table_dir: str) -> CountTable:
+    return CountTable(spark, table_dir, COUNT_SCHEMA, "item", "support")
+
+
+def new_lines(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of basket_text rows landing in a folder, each line once however often it is delivered."""
+    reader = spark.readStream.schema(BASKET_TEXT)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir).dropDuplicates(["file_name", "line_no"])
 
 
 def start_item_count_stream(spark: SparkSession, source_dir: str, table_dir: str,
                             checkpoint_dir: str, available_now: bool = True,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from ``source_dir`` into the count table at ``table_dir``."""
-    reader = spark.readStream.schema(BASKET_TEXT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source_dir)
-    fresh = lines.dropDuplicates(["file_name", "line_no"])
-    items = fresh.select(F.explode(tokenize("line")).alias("item"))
-    storage = Storage(spark)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = _batch_folder(table_dir, batch_id)
-        if storage.exists(target):
-            return
-        counts = batch.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("support"))
-        publish(counts, target, "parquet", storage, f"{table_dir.rstrip('/')}/_staging")
-
-    writer = items.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    items = new_lines(spark, source_dir, max_files_per_trigger).select(F.explode(tokenize("line")).alias("item"))
+    writer = items.writeStream.foreachBatch(_table(spark, table_dir).add).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _parts(storage: Storage, table_dir: str, folder: str, prefix: str) -> list[str]:
-    base = f"{table_dir.rstrip('/')}/{folder}"
-    return [f"{base}/{n}" for n in storage.list_names(base) if n.startswith(prefix)]
-
-
-def _sources(spark: SparkSession, table_dir: str) -> list[str]:
-    """The newest snapshot (if any) and the batch folders applied after it."""
-    storage = Storage(spark)
-    batches = _parts(storage, table_dir, "batches", "batch=")
-    snapshots = _parts(storage, table_dir, "snapshots", "upto=")
-    if not snapshots:
-        return batches
-    latest = max(snapshots)
-    upto = latest.rsplit("=", 1)[1]
-    return [latest] + [b for b in batches if b.rsplit("=", 1)[1] > upto]
-
-
 def read_item_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current totals of the count table: ``(item, support)``."""
-    parts = _sources(spark, table_dir)
-    if not parts:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    batches = spark.read.schema(COUNT_SCHEMA).parquet(*parts)
-    return batches.groupBy("item").agg(F.sum("support").cast("bigint").alias("support"))
+    return _table(spark, table_dir).read()
 
 
 def compact_item_counts(spark: SparkSession, table_dir: str) -> str | None:
-    """Fold the applied batches into one snapshot of totals; returns its path.
-
-    Batch folders stay in place (nothing is deleted); later reads start from
-    the newest snapshot and only add the batches applied after it. Safe to
-    run while the stream runs: a batch published meanwhile is newer than the
-    snapshot and is still added on read.
-    """
-    storage = Storage(spark)
-    batches = _parts(storage, table_dir, "batches", "batch=")
-    if not batches:
-        return None
-    upto = max(batches).rsplit("=", 1)[1]
-    target = f"{table_dir.rstrip('/')}/snapshots/upto={upto}"
-    if not storage.exists(target):
-        parts = [p for p in _sources(spark, table_dir) if p.rsplit("=", 1)[1] <= upto]
-        totals = (spark.read.schema(COUNT_SCHEMA).parquet(*parts).groupBy("item")
-                  .agg(F.sum("support").cast("bigint").alias("support")))
-        publish(totals, target, "parquet", storage, f"{table_dir.rstrip('/')}/_staging")
-    return target
+    """Fold the applied batches into one snapshot of totals; returns its path."""
+    return _table(spark, table_dir).compact()
