@@ -95,12 +95,16 @@ def shared_shingles(documents: DataFrame, percent: int) -> DataFrame:
         doc = np.concatenate([from_planes(i, "i8")[from_planes(k, "u2")] for i, k in zip(rows["ids"], rows["number"])])
         order = np.argsort(hashes)
         hashes, doc = hashes[order], doc[order]
+        del order
+        # Most hashes stand in one document: what is left without them is far smaller.
+        again = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
+        held_twice = again[:-1] | again[1:] if len(hashes) else np.zeros(0, bool)
+        hashes, doc = hashes[held_twice], doc[held_twice]
         begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
         count = np.diff(np.append(begins, len(hashes)))
-        held = np.repeat(count, count)
+        held = np.repeat(count, count).astype(np.uint32)
         # Shared hashes are numbered; numbers are shorter than hashes and never collide.
         token = np.repeat(np.arange(len(count)) * n + rows["bucket"][0].as_py(), count)
-        token, doc, held = token[held > 1], doc[held > 1], held[held > 1].astype(np.uint32)
         home, sizes = all_planes(rows["home_ids"], "i8"), all_planes(rows["home_sizes"], "u4")
         to, home_to = buckets(mix(doc.view(np.uint64)), n), buckets(mix(home.view(np.uint64)), n)
         order, home_order = np.argsort(to, kind="stable"), np.argsort(home_to, kind="stable")
@@ -164,14 +168,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(_similar(percent)).select("a", "b")
 
 
-def _grouped(posted: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Adds each document's group so far: its own id if it has none."""
-    if groups is None:
-        return posted.withColumn("component", F.col("doc_id"))
-    return posted.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _posted(classes: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
+    """A row for each prefix token of a document under an order, with the document's group so far: its own id if it has none.
+
+    Groups are joined to documents, not to their many tokens.
+    """
+    component = F.col("doc_id")
+    if groups is not None:
+        classes = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        component = F.coalesce("component", "doc_id")
+    return classes.select("doc_id", "n_shingles", "n_shared", component.alias("component"), F.posexplode(f"prefix{order}").alias("place", "token"))
 
 
-def _hub_pairs(posted: list[DataFrame], groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
+def _hub_pairs(classes: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Pairs of documents with a hub of one of their prefix tokens, if the two aren't in one group yet.
 
     A token's hub is the document with the lowest hash among those that hold it,
@@ -179,8 +188,8 @@ def _hub_pairs(posted: list[DataFrame], groups: DataFrame | None, turn: int, per
     """
     found = []
     # The first turn finds most links; later ones look at one order each, which moves less.
-    for k in range(len(posted)) if turn == 0 else [turn % len(posted)]:
-        held = _grouped(posted[k], groups).select("token", "doc_id", "n_shingles", "component")
+    for k in range(ORDERS) if turn == 0 else [turn % ORDERS]:
+        held = _posted(classes, groups, k).select("token", "doc_id", "n_shingles", "component")
         hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * ORDERS + k)), "doc_id", "n_shingles", "component")).alias("hub"))
         found.append(held.join(hub, "token").where((F.col("component") != F.col("hub.component")) & _sizes_allow(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
                      .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
@@ -217,11 +226,10 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
                            F.slice("tokens", 1, F.size("tokens") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1).alias("prefix0"),
                            *(f"prefix{k}" for k in range(1, ORDERS)))
     classes = _saved(places.join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"), "shingle-prefixes")
-    posted = [classes.select("doc_id", "n_shingles", "n_shared", F.posexplode(f"prefix{k}").alias("place", "token")) for k in range(ORDERS)]
 
     groups = None
     for turn in range(TURNS):
-        found = _verified(_hub_pairs(posted, groups, turn, percent), sets, percent).checkpoint()
+        found = _verified(_hub_pairs(classes, groups, turn, percent), sets, percent).checkpoint()
         if found.isEmpty():
             break
         groups = components(found if groups is None else found.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))).checkpoint()
@@ -233,7 +241,7 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
     # What is left: pairs across groups that share a prefix token under every order.
     across = []
     for k in range(ORDERS):
-        held = _grouped(posted[k], groups).select("token", "doc_id", "component", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
+        held = _posted(classes, groups, k).select("token", "doc_id", "component", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
         a, b = held.alias("a"), held.alias("b")
         # After the first shared token, no more can be shared than the shorter rest of the two.
         enough = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))

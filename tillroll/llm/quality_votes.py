@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillroll.llm.labelled import labelled_sample
-from tillroll.llm.packed import IS_SPACE, PLAIN, Texts, pieces
+from tillroll.llm.packed import IS_SPACE, PLAIN, Texts, give_back, pieces
 from tillroll.llm.text_stats import echoes, repeated_words
 
 #: Character kinds: white space, other letters, upper case, digits, bytes of non-ASCII characters, then each ASCII sign.
@@ -120,6 +120,9 @@ def score_quality(documents: DataFrame, model: QualityVotes, score: str = "score
 
     @F.arrow_udf(DoubleType())
     def votes(text: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores(text), pa.float64())
+        try:
+            return pa.array(shared.value.scores(text), pa.float64())
+        finally:
+            give_back()
 
     return documents.withColumn(score, votes("text"))
