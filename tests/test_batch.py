@@ -9,6 +9,7 @@ from tillroll.plans import batch
 from tillroll.plans.miner import BasketMiner
 from tillroll.session import new_work_dir
 from tillroll.sources import baskets as bk
+from tillroll.sources.schemas import BASKET_TEXT
 from tillroll.sources.tables import read_table
 
 
@@ -51,3 +52,18 @@ def test_a_failing_run_does_not_stop_the_others(spark, data_dir, monkeypatch):
     got = {r["run_id"]: r["status"] for r in batch.run_requests(
         spark, root, new_work_dir(spark, "test_batch_fail")).collect()}
     assert "failed" in got.values() and "done" in got.values()
+
+
+def test_failed_runs_report_all_figures_and_huge_totals_are_null(spark):
+    root = new_work_dir(spark, "test_batch_tables")
+    many = " ".join(f"i{k}" for k in range(66))
+    spark.createDataFrame([("f", k, many) for k in range(3)] + [("f", 9, "a\tb a\tb c"), ("f", 10, "a\tb c")], BASKET_TEXT).write.parquet(f"{root}/basket_text.parquet")
+    runs = [(1, "basket_text", 0.6, 0), (2, "basket_text", 0.4, 2), (3, "basket_text", 0.9, 0), (4, "other", 0.5, 0)]
+    spark.createDataFrame(runs, "run_id int, source string, min_support double, max_len int").write.parquet(f"{root}/mining_runs.parquet")
+    got = {r["run_id"]: tuple(r)[1:] for r in batch.run_requests(spark, root, new_work_dir(spark, "test_batch_out")).collect()}
+    assert got == {
+        1: ("failed", 5, 3, 67, 66, None),  # i0 ... i65 and the item with a tab: 2 ** 67 candidates
+        2: ("failed", 5, 2, 68, 66, math.comb(68, 2)),
+        3: ("done", 5, 4, 0, None, 0),
+        4: ("rejected", None, None, None, None, None),
+    }

@@ -78,7 +78,7 @@ def test_prune_idempotent_and_partitioning_free(spark, case):
     again = support.frequent_items(support.item_counts(m.pruned), m.threshold)
     from tillroll.operators.dictionary import build_dictionary
     from tillroll.operators.transactions import prune_transactions
-    pruned_again = prune_transactions(m.pruned, build_dictionary(again), ["txn"])
+    pruned_again = prune_transactions(m.pruned, build_dictionary(again))
     assert sorted((r["txn"], tuple(r["items"])) for r in pruned_again.collect()) == once
     other = BasketMiner(frame(spark, baskets, 7), ["txn"], 0.1, vocab_limit=0)
     assert sorted((r["txn"], tuple(r["items"])) for r in other.pruned.collect()) == once
@@ -121,7 +121,7 @@ def test_apriori_matches_brute_force(spark, case):
     threshold = support.support_threshold(tx, 0.05)
     min_count = threshold.first()["min_count"]
     got = {tuple(r["items"]): r["support"]
-           for r in counting.frequent_itemsets(tx, threshold, ["txn"]).collect()}
+           for r in counting.frequent_itemsets(tx, threshold).collect()}
     sets = [set(b) for b in baskets]
     items = sorted({x for b in baskets for x in b}, key=lambda x: x.encode())
     expected = {}
@@ -144,8 +144,8 @@ def test_apriori_matches_brute_force(spark, case):
 def test_large_dictionary_apriori_agrees(spark, case):
     _, tx = case
     threshold = support.support_threshold(tx, 0.05)
-    small = counting.frequent_itemsets(tx, threshold, ["txn"])
-    large = counting.frequent_itemsets(tx, threshold, ["txn"], vocab_limit=0)
+    small = counting.frequent_itemsets(tx, threshold)
+    large = counting.frequent_itemsets(tx, threshold, vocab_limit=0)
     as_set = lambda df: sorted((r["k"], tuple(r["items"]), r["support"]) for r in df.collect())
     assert as_set(small) == as_set(large)
 
@@ -166,7 +166,7 @@ def test_frequent_itemsets_are_candidates(spark, case):
 def test_long_form_apriori_agrees(spark, case):
     _, tx = case
     threshold = support.support_threshold(tx, 0.05)
-    basket_form = counting.frequent_itemsets(tx, threshold, ["txn"])
+    basket_form = counting.frequent_itemsets(tx, threshold)
     long_items = tx.select("txn", F.explode_outer("items").alias("item"))
     long_form = counting.frequent_itemsets_long(long_items, ["txn"], "item", 0.05)
     as_set = lambda df: sorted((r["k"], tuple(r["items"]), r["support"]) for r in df.collect())
@@ -184,3 +184,16 @@ def test_extend_candidates_on_byte_ordered_itemsets(spark):
                                            (2, ["2", "3"])], "k int, items array<string>")
     assert sorted(tuple(r["items"]) for r in extend_candidates(frequent_only).collect()) == [
         ("1", "10", "2")]
+
+
+def test_rows_with_equal_or_missing_keys_stay_apart_for_any_dictionary_size(spark):
+    from tillroll.operators.dictionary import build_dictionary
+    from tillroll.operators.encoding import with_positions
+    from tillroll.operators.transactions import prune_transactions
+    tx = spark.createDataFrame([(1, "x", ["b", "a", "b"]), (1, "y", ["a", "z"]), (None, None, ["c"]), (None, "x", ["z"]), (2, "x", [])], "txn int, note string, items array<string>")
+    frequent = spark.createDataFrame([("a",), ("b",), ("c",)], "item string")
+    results = []
+    for limit in (10, 0):
+        dictionary = build_dictionary(frequent, limit)
+        results.append((sorted(map(repr, prune_transactions(tx, dictionary).collect())), sorted(map(repr, with_positions(tx, dictionary).collect()))))
+    assert results[0] == results[1] and [len(r) for r in results[0]] == [3, 5]

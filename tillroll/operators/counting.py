@@ -110,7 +110,7 @@ def positions_to_items(df: DataFrame, dictionary: ItemDictionary, column: str =
     return df.join(grouped, column)
 
 
-def frequent_itemsets(tx: DataFrame, threshold: DataFrame, keys: Sequence[str] = (),
+def frequent_itemsets(tx: DataFrame, threshold: DataFrame,
                       vocab_limit: int | None = None, max_size: int | None = None) -> DataFrame:
     """All itemsets whose support (transactions holding every item) reaches the threshold.
 
@@ -127,7 +127,7 @@ def frequent_itemsets(tx: DataFrame, threshold: DataFrame, keys: Sequence[str] =
     singles = frequent_items(item_counts(tx, distinct=True), threshold).checkpoint(eager=True)
     kwargs = {} if vocab_limit is None else {"vocab_limit": vocab_limit}
     dictionary = build_dictionary(singles, materialize=False, **kwargs)
-    encoded = with_positions(tx, dictionary, keys).where(F.size("positions") > 0)
+    encoded = with_positions(tx, dictionary).where(F.size("positions") > 0)
     patterns = encoded.groupBy("positions").agg(F.count(F.lit(1)).cast("bigint").alias("n_txn"))
     return _apriori(patterns, dictionary, singles, threshold.first()["min_count"], max_size)
 

@@ -17,8 +17,7 @@ from tillroll.functions import bitmap_from_positions
 from tillroll.operators.dictionary import ItemDictionary
 
 
-def with_positions(pruned: DataFrame, dictionary: ItemDictionary,
-                   keys: Sequence[str] = ()) -> DataFrame:
+def with_positions(pruned: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     """Add ``positions``: sorted distinct dictionary positions of the items.
 
     Items outside the dictionary are ignored, so unpruned transactions work
@@ -31,23 +30,20 @@ def with_positions(pruned: DataFrame, dictionary: ItemDictionary,
         encoded = pruned.crossJoin(vocab).withColumn(
             "positions", F.array_sort(F.filter(pos, lambda p: p >= 0)))
         return encoded.drop("vocab")
-    if not keys:
-        raise ValueError("transaction keys are needed to encode against a large dictionary")
-    keys = list(keys)
-    exploded = pruned.select(*keys, F.explode(F.array_distinct("items")).alias("item"))
-    located = exploded.join(dictionary.entries, "item")
-    grouped = located.groupBy(*keys).agg(F.array_sort(F.collect_list("pos")).alias("positions"))
-    return pruned.join(grouped, keys, "left").withColumn(
-        "positions", F.coalesce("positions", F.array().cast("array<int>")))
-
-
-def encode_transactions(pruned: DataFrame, dictionary: ItemDictionary,
-                        keys: Sequence[str] = ()) -> DataFrame:
+    others = [c for c in pruned.columns if c != "items"]
+    exploded = pruned.withColumn("_row", F.monotonically_increasing_id()).select("_row", *others, F.posexplode_outer("items").alias("_at", "item"))
+    grouped = exploded.join(dictionary.entries, "item", "left").groupBy("_row").agg(
+        *(F.first(c).alias(c) for c in others), F.array_sort(F.collect_set("pos")).alias("positions"),
+        F.array_sort(F.collect_list(F.when(F.col("_at").isNotNull(), F.struct("_at", "item")))).alias("_all"))
+    return grouped.withColumn("items", F.col("_all.item")).select(*pruned.columns, "positions")
+
+
+def encode_transactions(pruned: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     """Add ``positions`` and ``bitmap`` (m characters, position 0 first).
 
     A repeated item sets its bit once.
     """
-    encoded = with_positions(pruned, dictionary, keys)
+    encoded = with_positions(pruned, dictionary)
     return encoded.withColumn("bitmap", bitmap_from_positions("positions", dictionary.size))
 
 

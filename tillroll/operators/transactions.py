@@ -12,32 +12,25 @@ from tillroll.operators.dictionary import ItemDictionary
 from tillroll.operators.ordering import with_global_row_number
 
 
-def prune_transactions(tx: DataFrame, dictionary: ItemDictionary,
-                       keys: Sequence[str] = ()) -> DataFrame:
+def prune_transactions(tx: DataFrame, dictionary: ItemDictionary) -> DataFrame:
     """Keep only frequent items, in their order and with repeats; drop empty rows.
 
     With a broadcast dictionary this is a per-row filter against the sorted
     vocabulary, a semi-join that needs no shuffle. Otherwise the items are
-    exploded with their positions, semi-joined with the dictionary and
-    regrouped by the transaction ``keys`` (required in that case).
+    exploded, semi-joined with the dictionary and put together again by row, so
+    transactions with equal or missing keys stay apart.
     """
     if dictionary.broadcastable:
         vocab = F.broadcast(dictionary.vocab)
         pruned = tx.crossJoin(vocab).withColumn(
             "items", F.filter("items", lambda x: F.array_contains(F.col("vocab"), x)))
         return pruned.drop("vocab").where(F.size("items") > 0)
-    if not keys:
-        raise ValueError("transaction keys are needed to prune against a large dictionary")
-    keys = list(keys)
-    exploded = tx.select(*keys, F.posexplode("items").alias("_at", "item"))
+    others = [c for c in tx.columns if c != "items"]
+    exploded = tx.withColumn("_row", F.monotonically_increasing_id()).select("_row", *others, F.posexplode("items").alias("_at", "item"))
     kept = exploded.join(dictionary.entries.select("item"), "item", "left_semi")
-    regrouped = kept.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(F.struct("_at", "item"))).alias("_kept"))
-    pruned = regrouped.select(*keys, F.transform("_kept", lambda s: s["item"]).alias("items"))
-    others = [c for c in tx.columns if c not in keys and c != "items"]
-    if others:
-        pruned = pruned.join(tx.select(*keys, *others), keys)
-    return pruned
+    regrouped = kept.groupBy("_row").agg(*(F.first(c).alias(c) for c in others),
+                                         F.array_sort(F.collect_list(F.struct("_at", "item"))).alias("_kept"))
+    return regrouped.withColumn("items", F.col("_kept.item")).select(*tx.columns)
 
 
 def with_length_key(pruned: DataFrame) -> DataFrame:

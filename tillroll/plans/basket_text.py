@@ -195,7 +195,7 @@ def apriori_frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Every itemset, of any size, held by at least ``min_count`` transactions."""
     tx = transactions_of(spark, root)
     threshold = support.support_threshold(tx, MIN_SUPPORT)
-    return counting.frequent_itemsets(tx, threshold, BASKET_TEXT_KEYS)
+    return counting.frequent_itemsets(tx, threshold)
 
 
 def association_rules(spark: SparkSession, root: str) -> DataFrame:

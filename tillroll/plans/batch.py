@@ -88,12 +88,24 @@ def run_requests(spark: SparkSession, root: str, output_root: str) -> DataFrame:
         except Exception:
             log.exception("mining run %s failed", run_id)
             status = FAILED
+            _try_figures(job, run_id)
         summaries.append((run_id, status, *_figures(job)))
     return spark.createDataFrame(summaries, SUMMARY_SCHEMA)
 
 
+def _try_figures(job: MiningJob, run_id: int) -> None:
+    """Completes the figures of a failed run, whose items may only have been impossible to write."""
+    try:
+        job.save_figures()
+    except Exception:
+        log.exception("figures of mining run %s are incomplete", run_id)
+
+
 def _figures(job: MiningJob) -> tuple:
-    """``(n_txn, min_count, n_frequent, max_k, n_candidates)``, null where the run did not get that far."""
+    """``(n_txn, min_count, n_frequent, max_k, n_candidates)``, null where the run did not get that far.
+
+    A number of candidates beyond 64 bits is null too.
+    """
     if not job.has_state("threshold"):
         return (None,) * 5
     threshold = job.read_state("threshold").first()
@@ -104,7 +116,8 @@ def _figures(job: MiningJob) -> tuple:
     if not job.has_state("feasible"):
         return n_txn, min_count, m, None, None
     max_k = job.read_state("feasible").agg(F.max("k")).first()[0]
-    return n_txn, min_count, m, max_k, cand.candidate_total(m, cand.effective_max_len(max_k, job.max_len))
+    total = cand.candidate_total(m, cand.effective_max_len(max_k, job.max_len))
+    return n_txn, min_count, m, max_k, total if total < 1 << 63 else None
 
 
 def mining_runs_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -111,19 +111,19 @@ class BasketMiner:
     def pruned(self) -> DataFrame:
         if self.tx is None:
             raise ValueError("pruned transactions need the baskets")
-        return transactions.prune_transactions(self.tx, self.dictionary, self.keys)
+        return transactions.prune_transactions(self.tx, self.dictionary)
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return encoding.encode_transactions(self.pruned, self.dictionary, self.keys)
+        return encoding.encode_transactions(self.pruned, self.dictionary)
 
     @cached_property
     def patterns(self) -> DataFrame:
         if self.long_items is not None:
             found = encoding.pattern_counts_long(self._source, self.keys, "item", self.dictionary)
         else:
-            pruned_positions = encoding.with_positions(self.pruned, self.dictionary, self.keys)
-            found = encoding.pattern_counts(pruned_positions, self.m)
+            located = encoding.with_positions(self.tx, self.dictionary).where(F.size("positions") > 0)
+            found = encoding.pattern_counts(located, self.m)
         return found.checkpoint(eager=True)
 
     @cached_property
