@@ -82,7 +82,7 @@ def test_values_of_credential_names_are_candidates_whatever_they_look_like(docs_
 
 
 PAGE = ("<html><head><title>T</title><style>p{{}}</style></head><body><nav><a href='/'>Home {n}</a></nav><div class='cookie-notice'>We use cookies</div>"
-        "<div><h1>Story &amp; title {n}</h1><p>First <b>bold</b>\n text {n}.<p>Second&nbsp;block {n}<br>goes on</p><p>Read our terms</p></div><!-- x -->"
+        "<div><h1>Story &amp; title {n}</h1><p>First <b>bold</b>\n text {n}.<p>Second&nbsp;block {n}<br>goes on</p></div><div>Read our terms</div><!-- x -->"
         "<form>Name</form><footer>&copy; site</footer><script>if (a < b) {{}}</script></body>")
 
 
