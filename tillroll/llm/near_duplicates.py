@@ -162,25 +162,48 @@ def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}")) for x in "ab")
-    return pairs.join(a, "a").join(b, "b").where(_similar(percent)).select("a", "b")
+def _verified(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough.
+
+    Pairs are saved first: Spark then knows their size, and if they are few it moves
+    them to the sets instead of all sets to them.
+    """
+    pairs = _saved(pairs, "pairs")
+    for x in "ab":
+        own = classes.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}"))
+        needed = own.join(pairs.select(x), x, "left_semi")
+        joined = pairs.join(needed, x) if x == "a" else joined.join(needed, x)
+    return joined.where(_similar(percent)).select("a", "b")
+
+
+def _prefixes(classes: DataFrame, percent: int) -> DataFrame:
+    """Each document's prefix under every order, without tokens that no other prefix of the order holds.
+
+    Most tokens are shared by copies alone, of which only one is compared. Documents
+    that are left without a token have no partner and no row.
+    """
+    # The first order is that of tokens; its prefix isn't kept apart.
+    first = F.slice("tokens", 1, F.col("n_shared") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1)
+    held = reduce(DataFrame.union, (classes.select("doc_id", F.lit(k).alias("rank"), F.posexplode(f"prefix{k}" if k else first).alias("place", "token")) for k in range(ORDERS)))
+    common = _saved(held.groupBy("rank", "token").count().where("count > 1").select("rank", "token"), "common-shingles")
+    own = held.join(common, ["rank", "token"], "left_semi").groupBy("doc_id").agg(
+        *(F.collect_list(F.when(F.col("rank") == k, F.struct("place", "token"))).alias(f"prefix{k}") for k in range(ORDERS)))
+    return _saved(classes.select("doc_id", "n_shingles", "n_shared").join(own, "doc_id"), "shingle-prefixes")
 
 
-def _posted(classes: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
+def _posted(prefixes: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
     """A row for each prefix token of a document under an order, with the document's group so far: its own id if it has none.
 
     Groups are joined to documents, not to their many tokens.
     """
     component = F.col("doc_id")
     if groups is not None:
-        classes = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        prefixes = prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         component = F.coalesce("component", "doc_id")
-    return classes.select("doc_id", "n_shingles", "n_shared", component.alias("component"), F.posexplode(f"prefix{order}").alias("place", "token"))
+    return prefixes.select("doc_id", "n_shingles", "n_shared", component.alias("component"), F.inline(f"prefix{order}"))
 
 
-def _hub_pairs(classes: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
+def _hub_pairs(prefixes: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
     """Pairs of documents with a hub of one of their prefix tokens, if the two aren't in one group yet.
 
     A token's hub is the document with the lowest hash among those that hold it,
@@ -189,7 +212,7 @@ def _hub_pairs(classes: DataFrame, groups: DataFrame | None, turn: int, percent:
     found = []
     # The first turn finds most links; later ones look at one order each, which moves less.
     for k in range(ORDERS) if turn == 0 else [turn % ORDERS]:
-        held = _posted(classes, groups, k).select("token", "doc_id", "n_shingles", "component")
+        held = _posted(prefixes, groups, k).select("token", "doc_id", "n_shingles", "component")
         hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * ORDERS + k)), "doc_id", "n_shingles", "component")).alias("hub"))
         found.append(held.join(hub, "token").where((F.col("component") != F.col("hub.component")) & _sizes_allow(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
                      .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
@@ -221,15 +244,13 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
     same = ["n_shingles", "h1", "h2", "alone"]
     copies = keyed.join(keyed.groupBy(same).agg(F.min("doc_id").alias("class_id")), same).select("doc_id", "class_id").checkpoint()
 
-    # The places in the whole order: those of tokens that no other document has come before.
-    places = shared.select("doc_id", "n_shingles", F.size("tokens").alias("n_shared"),
-                           F.slice("tokens", 1, F.size("tokens") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1).alias("prefix0"),
-                           *(f"prefix{k}" for k in range(1, ORDERS)))
-    classes = _saved(places.join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"), "shingle-prefixes")
+    # Only one document of each class is compared, so later steps don't move its copies.
+    classes = _saved(shared.withColumn("n_shared", F.size("tokens")).join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"), "shingle-classes")
+    prefixes = _prefixes(classes, percent)
 
     groups = None
     for turn in range(TURNS):
-        found = _verified(_hub_pairs(classes, groups, turn, percent), sets, percent).checkpoint()
+        found = _verified(_hub_pairs(prefixes, groups, turn, percent), classes, percent).checkpoint()
         if found.isEmpty():
             break
         groups = components(found if groups is None else found.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))).checkpoint()
@@ -241,14 +262,14 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
     # What is left: pairs across groups that share a prefix token under every order.
     across = []
     for k in range(ORDERS):
-        held = _posted(classes, groups, k).select("token", "doc_id", "component", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
+        held = _posted(prefixes, groups, k).select("token", "doc_id", "component", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
         a, b = held.alias("a"), held.alias("b")
         # After the first shared token, no more can be shared than the shorter rest of the two.
         enough = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))
         across.append(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
                              & enough & _sizes_allow(F.col("a.n"), F.col("b.n"), percent))
                       .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-    further = _verified(reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), across), sets, percent)
+    further = _verified(reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), across), classes, percent)
     joined = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(further))
 
     found = copies.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select(
