@@ -185,22 +185,40 @@ def _prefixes(classes: DataFrame, percent: int) -> DataFrame:
     # The first order is that of tokens; its prefix isn't kept apart.
     first = F.slice("tokens", 1, F.col("n_shared") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1)
     held = reduce(DataFrame.union, (classes.select("doc_id", F.lit(k).alias("rank"), F.posexplode(f"prefix{k}" if k else first).alias("place", "token")) for k in range(ORDERS)))
-    common = _saved(held.groupBy("rank", "token").count().where("count > 1").select("rank", "token"), "common-shingles")
-    own = held.join(common, ["rank", "token"], "left_semi").groupBy("doc_id").agg(
+    return _with_tokens(classes, held, F.count("*") > 1)
+
+
+def _open_prefixes(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The prefixes without tokens that only one group holds.
+
+    Groups only ever grow together, so such a token can't lead to a link between two of them later.
+    """
+    ranked = F.concat(*(F.transform(f"prefix{k}", lambda x, k=k: F.struct(F.lit(k).alias("rank"), x["place"].alias("place"), x["token"].alias("token"))) for k in range(ORDERS)))
+    held = _grouped(prefixes, groups).select("doc_id", "component", F.inline(ranked))
+    return _with_tokens(prefixes, held, F.min("component") < F.max("component"))
+
+
+def _with_tokens(documents: DataFrame, held: DataFrame, wanted: Column) -> DataFrame:
+    """Documents with those of their tokens (``held``: doc_id, rank, place, token) whose holders meet a condition."""
+    tokens = _saved(held.groupBy("rank", "token").agg(wanted.alias("wanted")).where("wanted").select("rank", "token"), "common-shingles")
+    own = held.join(tokens, ["rank", "token"], "left_semi").groupBy("doc_id").agg(
         *(F.collect_list(F.when(F.col("rank") == k, F.struct("place", "token"))).alias(f"prefix{k}") for k in range(ORDERS)))
-    return _saved(classes.select("doc_id", "n_shingles", "n_shared").join(own, "doc_id"), "shingle-prefixes")
+    return _saved(documents.select("doc_id", "n_shingles", "n_shared").join(own, "doc_id"), "shingle-prefixes")
+
+
+def _grouped(prefixes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """Adds each document's group so far (``component``): its own id if it has none."""
+    if groups is None:
+        return prefixes.withColumn("component", F.col("doc_id"))
+    return prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def _posted(prefixes: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
-    """A row for each prefix token of a document under an order, with the document's group so far: its own id if it has none.
+    """A row for each prefix token of a document under an order, with the document's group.
 
     Groups are joined to documents, not to their many tokens.
     """
-    component = F.col("doc_id")
-    if groups is not None:
-        prefixes = prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        component = F.coalesce("component", "doc_id")
-    return prefixes.select("doc_id", "n_shingles", "n_shared", component.alias("component"), F.inline(f"prefix{order}"))
+    return _grouped(prefixes, groups).select("doc_id", "n_shingles", "n_shared", "component", F.inline(f"prefix{order}"))
 
 
 def _hub_pairs(prefixes: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
@@ -254,6 +272,8 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
         if found.isEmpty():
             break
         groups = components(found if groups is None else found.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))).checkpoint()
+        if turn == 0:
+            prefixes = _open_prefixes(prefixes, groups)
         if groups.groupBy("component").count().where(F.col("count") > CROWD).isEmpty():
             break
     if groups is None:
