@@ -75,6 +75,12 @@ def test_near_duplicates_match_all_pairs(docs_of, odd_rows):
     assert len(found) == len(rows)
 
 
+def test_a_chain_of_near_duplicates_is_one_group(docs_of):
+    # Each text moves on by 7 of 60 words: only neighbours are similar enough, so losing any link would split the group.
+    found = near_duplicate_groups(docs_of([(k, " ".join(f"w{i}" for i in range(7 * k, 7 * k + 60))) for k in range(200)])).collect()
+    assert len(found) == 200 and {r.component_id for r in found} == {0}
+
+
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_language_model_scores_match_their_definition(docs_of, odd_rows, order):
     rows = [*variants(60), *odd_rows]

@@ -193,8 +193,8 @@ def _open_prefixes(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
 
     Groups only ever grow together, so such a token can't lead to a link between two of them later.
     """
-    ranked = F.concat(*(F.transform(f"prefix{k}", lambda x, k=k: F.struct(F.lit(k).alias("rank"), x["place"].alias("place"), x["token"].alias("token"))) for k in range(ORDERS)))
-    held = _grouped(prefixes, groups).select("doc_id", "component", F.inline(ranked))
+    orders = F.posexplode(F.array(*(f"prefix{k}" for k in range(ORDERS)))).alias("rank", "prefix")
+    held = _grouped(prefixes, groups).select("doc_id", "component", orders).select("doc_id", "component", "rank", F.inline("prefix"))
     return _with_tokens(prefixes, held, F.min("component") < F.max("component"))
 
 
