@@ -11,7 +11,7 @@ import pytest
 from tillroll.llm.token_alignment import Aligner, align_tokens
 
 TEXTS = ["The quick brown fox doesn't jump", "", None, "a", " leading and  double   spaces ", "naïve Straße 中文字符 😀😀 été", "tabs\tand\nlines \n\n end", "12345 1.5 !!! ...",
-         "a ▁ sign that stands for a space", "<|endoftext|> </s> <unk>", "no break 　wide", "x" * 3000, "repeat repeat repeat " * 40]
+         "a ▁ sign that stands for a space", "<|endoftext|> </s> <unk>", "no break 　wide", "x" * 3000, "repeat repeat repeat " * 40, "À Á la carte: où, õ, ÷, ý, þ, ÿ"]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,13 @@ def test_every_document_equals_a_plain_alignment(spark, aligner, paths, stretch_
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
 
+def test_every_letter_of_western_europe_gets_the_ids_of_the_tokenizer(aligner):
+    assert aligner.fast is not None
+    for letter in map(chr, range(0xA1, 0x250)):
+        text = f"a{letter}b {letter}"
+        assert aligner.encode(text)[0].tolist() == aligner.a.encode(" " + text, add_special_tokens=False).ids, letter
+
+
 def test_fragments_of_any_byte_ranges_join_in_any_order(aligner):
     rng = random.Random(5)
     text = "Unbelievable tokenizers disagree about antidisestablishmentarianism, naïvely: 中文字符 and 1234567 things"

@@ -188,7 +188,9 @@ def _byte_letters() -> dict[int, str]:
     """The letter that byte-level tokenizers write for each byte of UTF-8 text."""
     spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     sample = map(chr, [*range(0x800), *range(0x800, 0xD800, 0x400), 0xE000, 0xF000, *range(0x10000, 0x110000, 0x10000)])
-    return {byte: letter for c in sample for byte, letter in zip(c.encode(), "".join(x for x, _ in spell(c)))}
+    letters = {byte: letter for c in sample for byte, letter in zip(c.encode(), "".join(x for x, _ in spell(c)))}
+    # Bytes that UTF-8 never has are written as the character of their number; vocabularies list them too.
+    return {byte: letters.get(byte, chr(byte)) for byte in range(256)}
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
