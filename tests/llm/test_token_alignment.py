@@ -6,9 +6,11 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.llm.token_alignment import Aligner, align_tokens
+from tillroll.llm.token_alignment import Aligner, _saved, align_tokens
 
 TEXTS = ["The quick brown fox doesn't jump", "", None, "a", " leading and  double   spaces ", "naïve Straße 中文字符 😀😀 été", "tabs\tand\nlines \n\n end", "12345 1.5 !!! ...",
          "a ▁ sign that stands for a space", "<|endoftext|> </s> <unk>", "no break 　wide", "x" * 3000, "repeat repeat repeat " * 40, "À Á la carte: où, õ, ÷, ý, þ, ÿ"]
@@ -88,3 +90,11 @@ def test_fragments_of_any_byte_ranges_join_in_any_order(aligner):
 
 def test_an_empty_table_gives_no_rows(spark, paths):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *paths).collect() == []
+
+
+def test_no_task_holds_many_large_rows_to_write_or_read_them(spark):
+    megabytes = spark.range(0, 48, 1, 1).select("id", F.expr("repeat(sha2(string(id), 512), 8000)").alias("which"))
+    (file,) = (f for f in _saved(megabytes, "large-rows").inputFiles())
+    found = pq.ParquetFile(file.removeprefix("file:")).metadata
+    assert found.num_rows == 48
+    assert max(found.row_group(k).num_rows for k in range(found.num_row_groups)) <= 24

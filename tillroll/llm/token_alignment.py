@@ -38,7 +38,9 @@ STRETCH_CHARS = 1 << 16
 #: Neighbouring fragments that one step of the tree joins.
 FAN = 8
 #: Token pairs after which a slice is closed.
-SLICE_LINKS = 1_000_000
+SLICE_LINKS = 500_000
+#: Rows of slices take megabytes each, and Parquet would hold a hundred before it looks at their size.
+_SMALL_BLOCKS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 4, "parquet.page.size.row.check.min": 1}
 
 #: A single space between other characters: no token of either kind reaches across its left side.
 _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -302,7 +304,7 @@ def _long_slices(documents: DataFrame, paths: tuple[str, str], stretch_chars: in
 
 def _saved(table: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(table.sparkSession, name)
-    table.write.option("compression", "zstd").parquet(path)
+    table.write.options(compression="zstd", **_SMALL_BLOCKS).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
