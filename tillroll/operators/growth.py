@@ -18,6 +18,8 @@ from tillroll.session import shared_dir
 
 #: Fewest transactions that make an itemset frequent: one alone would make all its subsets frequent.
 LEAST_COUNT = 2
+#: Transactions for each group of items that is mined by itself, about; a group's tree of transactions lies in one task's memory.
+TRANSACTIONS_PER_GROUP = 1_000
 
 ITEMSETS = "k int, items array<string>, support bigint"
 
@@ -28,7 +30,8 @@ def counts_at_support(present: DataFrame, txn_cols: Sequence[str], item_col: str
     ``present`` has one row for each item of a transaction, and a null item at least
     for a transaction without any.
     """
-    counts, threshold = split_counts(long_counts_with_total(present, list(txn_cols), item_col), min_support)
+    shared_dir(present.sparkSession)
+    counts, threshold = split_counts(long_counts_with_total(present, list(txn_cols), item_col).checkpoint(), min_support)
     found = threshold.first()
     return counts, found["n_txn"], max(LEAST_COUNT, found["min_count"])
 
@@ -48,8 +51,10 @@ def grow_itemsets(present: DataFrame, txn_cols: Sequence[str], item_col: str, co
     n = baskets.count()
     if n < min_count:
         return spark.createDataFrame([], ITEMSETS)
+    # Many transactions need many groups, so that no tree grows with all of them; there are no more groups than items.
+    groups = max(spark.sparkContext.defaultParallelism, min(kept.count(), n // TRANSACTIONS_PER_GROUP))
     # FPGrowth rounds support times n up: half a transaction less gives exactly min_count.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, numPartitions=max(spark.sparkContext.defaultParallelism, baskets.rdd.getNumPartitions())).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, numPartitions=groups).fit(baskets)
     return model.freqItemsets.select(F.size("items").alias("k"), F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("support")).checkpoint()
 
 
