@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck, rows
-from tillroll.operators.growth import closed_itemsets, contained_itemsets, counts_at_support, grow_itemsets
+from tillroll.operators import growth
+from tillroll.operators.growth import closed_itemsets, contained_itemsets, counts_at_support, grow_itemsets, itemsets_within
 from tillroll.operators.revenue import earning_itemsets
 from tillroll.operators.sequences import frequent_sequences
 from tillroll.operators.typical import chance_of_as_many
@@ -54,6 +55,29 @@ def test_grown_closed_and_contained_itemsets_equal_a_plain_count(spark):
     assert within == expected
 
 
+def test_many_transactions_are_mined_in_many_groups_of_items(spark, monkeypatch):
+    asked = []
+    mine = growth.FPGrowth
+    monkeypatch.setattr(growth, "FPGrowth", lambda **k: asked.append(k["numPartitions"]) or mine(**k))
+    monkeypatch.setattr(growth, "TRANSACTIONS_PER_GROUP", 2)
+    n_items = spark.sparkContext.defaultParallelism + 5
+    present = spark.range(4 * n_items).select(F.col("id").alias("txn"), (F.col("id") % n_items).cast("string").alias("item"))
+    counts, _, least = counts_at_support(present, ["txn"], "item", 0)
+    assert grow_itemsets(present, ["txn"], "item", counts, least).count() == n_items
+    assert asked == [n_items]
+
+
+@pytest.mark.parametrize("sent", [0, 100_000])
+def test_equal_baskets_are_looked_at_once(spark, monkeypatch, sent):
+    monkeypatch.setattr(growth, "SENT_ITEMSETS", sent)
+    alike = Counter(tuple(sorted(s)) for s in baskets().values())
+    expected = all_itemsets(baskets(), 6)
+    sets = spark.createDataFrame([(list(c),) for c in expected], "items array<string>")
+    owners = spark.createDataFrame([(list(c), n) for c, n in alike.items()], "held array<string>, n long")
+    found = itemsets_within(owners, "held", sets).groupBy("items").agg(F.sum("n").alias("n")).collect()
+    assert {tuple(r["items"]): r["n"] for r in found} == expected
+
+
 def test_no_baskets_and_single_baskets_have_no_itemsets(spark):
     for data in ([], [(1, "a"), (1, "b")], [(1, None)]):
         present = spark.createDataFrame(data, "txn long, item string")
@@ -86,7 +110,7 @@ def test_sequences_equal_a_plain_search(spark):
 
 def test_revenue_counts_refunds_and_finds_sets_whose_parts_earn_too_little(spark):
     rng = random.Random(1)
-    earned = {(k, x): rng.choice([-30, 0, 5, 10, 40]) for k, s in baskets(seed=8).items() for x in s}
+    earned = {(k, x): rng.choice([-30, 0, 5, 10, 40]) for k, s in baskets(seed=8).items() for x in sorted(s)}
     held = defaultdict(set)
     for k, x in earned:
         held[k].add(x)

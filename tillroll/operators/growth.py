@@ -8,6 +8,7 @@ only the parts of transactions it needs, so sets grow from what occurs together.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ from tillroll.session import shared_dir
 LEAST_COUNT = 2
 #: Transactions for each group of items that is mined by itself, about; a group's tree of transactions lies in one task's memory.
 TRANSACTIONS_PER_GROUP = 1_000
+#: Itemsets that are few enough to send to every task.
+SENT_ITEMSETS = 100_000
 
 ITEMSETS = "k int, items array<string>, support bigint"
 
@@ -72,21 +75,26 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
 
 
 def contained_itemsets(owned: DataFrame, owner_cols: Sequence[str], item_col: str, itemsets: DataFrame) -> DataFrame:
-    """Which itemsets lie wholly within each owner's items: ``owner_cols`` and ``items``.
+    """``itemsets_within`` for owners whose items stand in rows of their own, without repeats."""
+    return itemsets_within(owned.groupBy(*owner_cols).agg(F.array_sort(F.collect_list(item_col)).alias("_held")), "_held", itemsets)
 
-    ``owned`` has one row for each owner and item, without repeats. ``itemsets`` has
-    ``items`` in byte order and every set's beginnings too, as complete frequent
-    itemsets do. Owners walk from a set to those one item longer, and only as far as
-    their own items go, so no owner is compared with every set.
+
+def itemsets_within(owners: DataFrame, held_col: str, itemsets: DataFrame) -> DataFrame:
+    """Which itemsets lie wholly within each owner's items: the other columns of ``owners``, and ``items``.
+
+    ``owners`` has each owner's items in ``held_col``, in byte order without repeats.
+    ``itemsets`` has ``items`` in byte order and every set's beginnings too, as complete
+    frequent itemsets do. Sets grow inside the owner's row by its own later items, so
+    rows only meet the list of itemsets, which is sent to every task unless it is long.
     """
-    owner_cols = list(owner_cols)
-    longest = itemsets.agg(F.max(F.size("items"))).first()[0] or 0
-    steps = itemsets.select(F.expr("slice(items, 1, size(items) - 1)").alias("before"), F.element_at("items", -1).alias("next"), "items")
-    mine = owned.select(*owner_cols, F.col(item_col).alias("next"))
-    at = mine.join(steps.where(F.size("items") == 1).select("next", "items"), "next").select(*owner_cols, "items")
-    found = at
-    for size in range(2, longest + 1):
-        longer = steps.where(F.size("items") == size)
-        at = (at.withColumnRenamed("items", "before").join(longer, "before").join(mine, [*owner_cols, "next"]).select(*owner_cols, "items")).checkpoint()
-        found = found.union(at)
-    return found
+    kept = [c for c in owners.columns if c != held_col]
+    sizes = itemsets.agg(F.max(F.size("items")).alias("longest"), F.count("*").alias("n")).first()
+    at = owners.select(*kept, F.array().cast("array<string>").alias("items"), F.col(held_col).alias("rest"))
+    found = []
+    for size in range(1, (sizes["longest"] or 0) + 1):
+        wanted = itemsets.where(F.size("items") == size).select("items")
+        spread = at.where(F.size("rest") > 0).select(*kept, "items", "rest", F.posexplode("rest").alias("_at", "_new"))
+        grown = spread.select(*kept, F.concat("items", F.array("_new")).alias("items"), F.slice("rest", F.col("_at") + 2, F.size("rest")).alias("rest"))
+        at = grown.join(F.broadcast(wanted) if sizes["n"] <= SENT_ITEMSETS else wanted, "items", "left_semi").select(*kept, "items", "rest").checkpoint()
+        found.append(at.select(*kept, "items"))
+    return reduce(DataFrame.union, found) if found else at.select(*kept, "items").limit(0)

@@ -67,7 +67,7 @@ def recommend(present: DataFrame, bought: DataFrame) -> DataFrame:
     rules = given.join(itemsets.select("items", F.col("support").alias("given")), "items").select("items", "item", (F.col("support") / F.col("given")).alias("confidence"))
     owned = bought.join(counts.where(F.col("support") >= min_count).select("item"), "item", "left_semi").checkpoint()
     # The longest sets have no rule left to lead to.
-    met = growth.contained_itemsets(owned, ["loyalty_card"], "item", itemsets.join(rules.select("items"), "items", "left_semi"))
+    met = growth.contained_itemsets(owned, ["loyalty_card"], "item", itemsets.join(rules.select("items"), "items", "left_semi").checkpoint())
     scores = met.join(rules, "items").groupBy("loyalty_card", "item").agg(F.max("confidence").alias("confidence")).join(owned, ["loyalty_card", "item"], "left_anti")
     best = Window.partitionBy("loyalty_card").orderBy(F.desc("confidence"), "item")
     return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= N_RECOMMENDED).select("loyalty_card", "rank", "item", "confidence")
@@ -175,8 +175,10 @@ def region_typical_itemsets(spark: SparkSession, root: str) -> DataFrame:
     counts, n_all, min_count = growth.counts_at_support(present, ["receipt_id"], "item", REGION_SUPPORT)
     tried = growth.grow_itemsets(present.where("item is not null"), ["receipt_id"], "item", counts, min_count)
     frequent = counts.where(F.col("support") >= min_count).select("item")
-    held = growth.contained_itemsets(present.join(frequent, "item", "left_semi"), ["receipt_id"], "item", tried)
-    local = held.join(baskets, "receipt_id").groupBy("region", "items").agg(F.count("*").alias("support"))
+    held = present.join(frequent, "item", "left_semi").groupBy("receipt_id").agg(F.array_sort(F.collect_list("item")).alias("held"))
+    # Baskets of a region with the same frequent items are looked at once.
+    alike = held.join(baskets, "receipt_id").groupBy("region", "held").agg(F.count("*").alias("n"))
+    local = growth.itemsets_within(alike, "held", tried).groupBy("region", "items").agg(F.sum("n").alias("support"))
     regions = baskets.groupBy("region").agg(F.count("*").alias("n_txn")).checkpoint()
     # Every set is tried in every region; there are no more regions than shops.
     everywhere = F.broadcast(regions.agg(F.collect_list(F.struct("region", "n_txn")).alias("regions")))
