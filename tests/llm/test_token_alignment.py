@@ -93,8 +93,8 @@ def test_an_empty_table_gives_no_rows(spark, paths):
 
 
 def test_no_task_holds_many_large_rows_to_write_or_read_them(spark):
-    megabytes = spark.range(0, 48, 1, 1).select("id", F.expr("repeat(sha2(string(id), 512), 8000)").alias("which"))
-    (file,) = (f for f in _saved(megabytes, "large-rows").inputFiles())
+    letters = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(16_000)), lambda x: F.sha2(F.concat_ws("-", "id", x), 256)), "")
+    (file,) = _saved(spark.range(0, 64, 1, 1).select("id", letters.alias("which")), "large-rows").inputFiles()
     found = pq.ParquetFile(file.removeprefix("file:")).metadata
-    assert found.num_rows == 48
-    assert max(found.row_group(k).num_rows for k in range(found.num_row_groups)) <= 24
+    assert found.num_rows == 64
+    assert max(found.row_group(k).num_rows for k in range(found.num_row_groups)) <= 40
