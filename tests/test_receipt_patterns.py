@@ -156,3 +156,18 @@ def test_typical_sets_of_regions_equal_a_plain_count(spark, data_dir):
             chance = exact_chance(len(held), support, len(own), here)
             assert (r["support"], r["n_txn"], r["other_support"], r["other_n_txn"]) == (here, len(own), support - here, len(held) - len(own))
             assert r["p_value"] == pytest.approx(chance, rel=1e-9) and r["typical"] == (r["p_value"] * len(found) <= 0.05)
+
+
+def test_revenue_search_leaves_transactions_where_they_are(spark, monkeypatch):
+    plans = []
+    data = spark.createDataFrame([(k, x, 10) for k, s in baskets().items() for x in sorted(s)], "txn long, item string, cents long")
+    save = type(data).checkpoint
+    monkeypatch.setattr(type(data), "checkpoint", lambda df, *a, **k: plans.append(df._jdf.queryExecution().executedPlan().toString()) or save(df, *a, **k))
+    for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(name, "-1")
+    try:
+        assert earning_itemsets(data, "txn", "item", "cents", 100).count() > 7
+    finally:
+        for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+            spark.conf.unset(name)
+    assert any("BroadcastHashJoin" in p for p in plans) and not any("SortMergeJoin" in p for p in plans)

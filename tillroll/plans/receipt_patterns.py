@@ -134,7 +134,7 @@ def closed_receipt_itemsets(spark: SparkSession, root: str) -> DataFrame:
 
 def high_revenue_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Items that bring in at least 0.5% of all revenue where they are bought together."""
-    lines = read_table(spark, root, "receipt_lines").select("receipt_id", "line_no", "item_code", "qty", "unit_price_cents").distinct()
+    lines = read_table(spark, root, "receipt_lines").select("receipt_id", "line_no", "item_code", "qty", "unit_price_cents").repartition("receipt_id").distinct()
     earned = lines.groupBy("receipt_id", "item_code").agg(F.coalesce(F.sum(F.col("qty") * F.col("unit_price_cents")), F.lit(0)).alias("revenue")).checkpoint()
     total = earned.agg(F.sum("revenue")).first()[0] or 0
     found = revenue.earning_itemsets(earned, "receipt_id", "item_code", "revenue", -(-total // REVENUE_SHARE))
