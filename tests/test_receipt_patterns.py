@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck, rows
-from tillroll.operators import growth
+from tillroll.operators import growth, levels
 from tillroll.operators.growth import closed_itemsets, contained_itemsets, counts_at_support, grow_itemsets, itemsets_within
 from tillroll.operators.revenue import earning_itemsets
 from tillroll.operators.sequences import frequent_sequences
@@ -55,6 +55,21 @@ def test_grown_closed_and_contained_itemsets_equal_a_plain_count(spark):
     assert within == expected
 
 
+@pytest.mark.parametrize("cells,sets_per_pass,pairs", [(1 << 25, 500_000, 4_000_000), (1, 3, 5)])
+def test_many_transactions_are_counted_level_by_level_with_equal_results(spark, monkeypatch, cells, sets_per_pass, pairs):
+    monkeypatch.setattr(growth, "TREE_TRANSACTIONS", 0)
+    monkeypatch.setattr(growth, "FPGrowth", None)
+    monkeypatch.setattr(levels, "CELLS", cells)
+    monkeypatch.setattr(levels, "SETS_PER_PASS", sets_per_pass)
+    monkeypatch.setattr(levels, "PAIRS_AT_ONCE", pairs)
+    held = baskets(n=300, seed=6, items=["é", "z", "Z", "10", "9", "a b", "", "\U0001f35e"])
+    present = spark.createDataFrame([(k, x) for k, s in held.items() for x in s or {None}], "txn long, item string")
+    counts, _, least = counts_at_support(present, ["txn"], "item", 0.02)
+    found = grow_itemsets(present.where("item is not null"), ["txn"], "item", counts, least).collect()
+    assert {tuple(r["items"]): (r.k, r.support) for r in found} == {c: (len(c), n) for c, n in all_itemsets(held, least).items()}
+    assert max(r.k for r in found) > 3
+
+
 def test_many_transactions_are_mined_in_many_groups_of_items(spark, monkeypatch):
     asked = []
     mine = growth.FPGrowth

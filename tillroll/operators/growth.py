@@ -1,8 +1,9 @@
 """Frequent itemsets at low support, and where they occur.
 
-Listing the subsets of every transaction level by level gets too costly below a few
-percent of support. Spark's FPGrowth deals the items into groups and sends each group
-only the parts of transactions it needs, so sets grow from what occurs together.
+Few transactions can have long sets in common at a low threshold. Spark's FPGrowth finds
+them without a pass for each size: it deals the items into groups and sends each group
+only the parts of transactions it needs. Its trees grow with the transactions, though, so
+many transactions are counted level by level instead. Both give the same sets.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.levels import itemsets_by_level
 from tillroll.operators.support import long_counts_with_total, split_counts
 from tillroll.session import shared_dir
 
@@ -21,12 +23,22 @@ from tillroll.session import shared_dir
 LEAST_COUNT = 2
 #: Transactions for each group of items that is mined by itself, about; a group's tree of transactions lies in one task's memory.
 TRANSACTIONS_PER_GROUP = 1_000
+#: Most transactions that are put into trees.
+TREE_TRANSACTIONS = 100_000
+#: Parts that rows are dealt into for each core, so that slow parts even out.
+TASKS_PER_CORE = 4
 #: Itemsets that are few enough to send to every task.
 SENT_ITEMSETS = 100_000
 
 ITEMSETS = "k int, items array<string>, support bigint"
 
 
+def spread_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deals rows by key into parts enough for all cores, also where they are few but much work follows."""
+    spark = rows.sparkSession
+    return rows.repartition(max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def counts_at_support(present: DataFrame, txn_cols: Sequence[str], item_col: str, min_support) -> tuple[DataFrame, int, int]:
     """Support of each item, the number of transactions, and the threshold (2 at least).
 
@@ -49,16 +61,26 @@ def grow_itemsets(present: DataFrame, txn_cols: Sequence[str], item_col: str, co
     """
     spark = present.sparkSession
     shared_dir(spark)
-    kept = counts.where(F.col("support") >= min_count).select(F.col("item").alias(item_col))
-    baskets = present.join(kept, item_col).groupBy(*txn_cols).agg(F.collect_set(item_col).alias("items")).select("items").checkpoint()
+    # Items are numbered in byte order. Few can be frequent, however many transactions there are.
+    kept = counts.where(F.col("support") >= min_count)
+    numbered = kept.agg(F.array_sort(F.collect_list("item")).alias("all")).select(F.posexplode("all").alias("number", item_col)).checkpoint()
+    n_items = numbered.count()
+    baskets = spread_out(present.join(F.broadcast(numbered), item_col).select(*txn_cols, "number"), txn_cols).groupBy(*txn_cols).agg(
+        F.array_sort(F.collect_set("number")).alias("items")).select("items").checkpoint()
     n = baskets.count()
     if n < min_count:
         return spark.createDataFrame([], ITEMSETS)
-    # Many transactions need many groups, so that no tree grows with all of them; there are no more groups than items.
-    groups = max(spark.sparkContext.defaultParallelism, min(kept.count(), n // TRANSACTIONS_PER_GROUP))
-    # FPGrowth rounds support times n up: half a transaction less gives exactly min_count.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, numPartitions=groups).fit(baskets)
-    return model.freqItemsets.select(F.size("items").alias("k"), F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("support")).checkpoint()
+    if n > TREE_TRANSACTIONS:
+        one = numbered.join(kept.select(F.col("item").alias(item_col), "support"), item_col).select(F.array("number").alias("items"), "support")
+        found = one.union(itemsets_by_level(baskets, n_items, min_count))
+    else:
+        # Many transactions need many groups, so that no tree grows with all of them; there are no more groups than items.
+        groups = max(spark.sparkContext.defaultParallelism, min(n_items, n // TRANSACTIONS_PER_GROUP))
+        # FPGrowth rounds support times n up: half a transaction less gives exactly min_count.
+        model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, numPartitions=groups).fit(baskets)
+        found = model.freqItemsets.select("items", F.col("freq").cast("bigint").alias("support"))
+    named = found.withColumn("number", F.explode("items")).join(F.broadcast(numbered), "number").groupBy("items", "support").agg(F.array_sort(F.collect_list(item_col)).alias("named"))
+    return named.select(F.size("named").alias("k"), F.col("named").alias("items"), "support").checkpoint()
 
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -76,7 +98,7 @@ def closed_itemsets(itemsets: DataFrame) -> DataFrame:
 
 def contained_itemsets(owned: DataFrame, owner_cols: Sequence[str], item_col: str, itemsets: DataFrame) -> DataFrame:
     """``itemsets_within`` for owners whose items stand in rows of their own, without repeats."""
-    return itemsets_within(owned.groupBy(*owner_cols).agg(F.array_sort(F.collect_list(item_col)).alias("_held")), "_held", itemsets)
+    return itemsets_within(spread_out(owned, owner_cols).groupBy(*owner_cols).agg(F.array_sort(F.collect_list(item_col)).alias("_held")), "_held", itemsets)
 
 
 def itemsets_within(owners: DataFrame, held_col: str, itemsets: DataFrame) -> DataFrame:

@@ -68,7 +68,10 @@ def recommend(present: DataFrame, bought: DataFrame) -> DataFrame:
     owned = bought.join(counts.where(F.col("support") >= min_count).select("item"), "item", "left_semi").checkpoint()
     # The longest sets have no rule left to lead to.
     met = growth.contained_itemsets(owned, ["loyalty_card"], "item", itemsets.join(rules.select("items"), "items", "left_semi").checkpoint())
-    scores = met.join(rules, "items").groupBy("loyalty_card", "item").agg(F.max("confidence").alias("confidence")).join(owned, ["loyalty_card", "item"], "left_anti")
+    # A card meets many sets, and most cards meet the commonest: rules go to them, not they to the rules.
+    led_to = rules.groupBy("items").agg(F.collect_list(F.struct("item", "confidence")).alias("led_to")).checkpoint()
+    reached = met.join(F.broadcast(led_to) if led_to.count() <= growth.SENT_ITEMSETS else led_to, "items").select("loyalty_card", F.inline("led_to"))
+    scores = reached.groupBy("loyalty_card", "item").agg(F.max("confidence").alias("confidence")).join(owned, ["loyalty_card", "item"], "left_anti")
     best = Window.partitionBy("loyalty_card").orderBy(F.desc("confidence"), "item")
     return scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= N_RECOMMENDED).select("loyalty_card", "rank", "item", "confidence")
 
