@@ -70,6 +70,13 @@ def test_many_transactions_are_counted_level_by_level_with_equal_results(spark,
     assert max(r.k for r in found) > 3
 
 
+@pytest.mark.parametrize("name", ["recommendation_backtest", "loyalty_recommendations"])
+def test_recommendations_from_many_receipts_need_no_tree_of_them(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(growth, "TREE_TRANSACTIONS", 0)
+    monkeypatch.setattr(growth, "FPGrowth", None)
+    test_job_matches_sql(spark, data_dir, "sf0.001", name)
+
+
 def test_many_transactions_are_mined_in_many_groups_of_items(spark, monkeypatch):
     asked = []
     mine = growth.FPGrowth
