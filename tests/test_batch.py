@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from tillroll.operators import candidates as cand
+from tillroll.operators import support
 from tillroll.plans import batch
 from tillroll.plans.miner import BasketMiner
 from tillroll.session import new_work_dir
@@ -67,3 +68,22 @@ def test_failed_runs_report_all_figures_and_huge_totals_are_null(spark):
         3: ("done", 5, 4, 0, None, 0),
         4: ("rejected", None, None, None, None, None),
     }
+
+
+def test_items_of_a_source_are_counted_once_for_all_its_runs(spark, tmp_path, monkeypatch):
+    runs = [(1, "basket_text", 0.5, 0), (2, "basket_text", 0.2, 0), (3, "receipts", 0.5, 0), (4, "receipts", 0.1, 2)]
+    tables = {
+        "mining_runs": (runs, "run_id int, source string, min_support double, max_len int"),
+        "basket_text": ([("f", k, "a b" if k % 2 else "b c") for k in range(10)], "file_name string, line_no int, line string"),
+        "receipt_lines": ([(k, n, x) for k in range(10) for n, x in enumerate("xyz"[: k % 3 + 1])], "receipt_id long, line_no int, item_code string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    passes = []
+    for name in ("item_counts_with_total", "long_counts_with_total"):
+        count = getattr(support, name)
+        monkeypatch.setattr(support, name, lambda *args, name=name, count=count: passes.append(name) or count(*args))
+    found = batch.run_requests(spark, str(tmp_path), new_work_dir(spark, "test_counted_once")).collect()
+    assert {r["run_id"]: (r["status"], r["n_txn"], r["min_count"], r["n_frequent"]) for r in found} == {
+        1: ("done", 10, 5, 3), 2: ("done", 10, 2, 3), 3: ("done", 10, 5, 2), 4: ("done", 10, 1, 3)}
+    assert sorted(passes) == ["item_counts_with_total", "long_counts_with_total"]

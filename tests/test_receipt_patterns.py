@@ -70,11 +70,14 @@ def test_many_transactions_are_counted_level_by_level_with_equal_results(spark,
     assert max(r.k for r in found) > 3
 
 
-@pytest.mark.parametrize("name", ["recommendation_backtest", "loyalty_recommendations"])
-def test_recommendations_from_many_receipts_need_no_tree_of_them(spark, data_dir, monkeypatch, name):
+def test_recommendations_from_many_receipts_need_no_tree_of_them(spark, monkeypatch):
+    present = spark.createDataFrame([(k, x) for k, s in baskets().items() for x in s], "receipt_id long, item string")
+    bought = spark.createDataFrame([(f"card {k}", x) for k, s in baskets(n=9, seed=2).items() for x in s], "loyalty_card string, item string")
+    expected = rows(receipt_patterns.recommend(present, bought).collect())
     monkeypatch.setattr(growth, "TREE_TRANSACTIONS", 0)
     monkeypatch.setattr(growth, "FPGrowth", None)
-    test_job_matches_sql(spark, data_dir, "sf0.001", name)
+    assert rows(receipt_patterns.recommend(present, bought).collect()) == expected
+    assert expected
 
 
 def test_many_transactions_are_mined_in_many_groups_of_items(spark, monkeypatch):
