@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpus_pipeline import drop_near_duplicates
+from tillroll.llm import near_duplicates
 from tillroll.llm.components import components
 from tillroll.llm.decontamination import with_benchmark_matches
 from tillroll.llm.lm_scoring import score_documents
@@ -62,19 +63,46 @@ def test_components_of_chains_stars_and_odd_links(spark):
     assert {r.node: r.component for r in found.collect()} == least_reachable({n for link in links for n in link}, links)
 
 
-def test_near_duplicates_match_all_pairs(docs_of, odd_rows):
-    rows = [*variants(250), *odd_rows]
+def sets_and_groups(rows):
+    """The shingle set of each text, and the smallest id that links lead to, by comparing all pairs."""
     sets = {}
     for k, text, *_ in rows:
         words = words_of(text)
         sets[k] = {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
     links = [(a, b) for a, b in combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    least = least_reachable(sets, links)
+    return sets, least_reachable(sets, links)
+
+
+def test_near_duplicates_match_all_pairs(docs_of, odd_rows):
+    rows = [*variants(250), *odd_rows]
+    sets, least = sets_and_groups(rows)
     found = near_duplicate_groups(docs_of(rows)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {k: (len(sets[k]), least[k]) for k in sets}
     assert len(found) == len(rows)
 
 
+def test_a_crowd_of_near_copies_is_grouped_without_listing_its_pairs(docs_of, monkeypatch):
+    # Made-up copies of two texts, which share a passage; copies with five changed words or more link to few others or to none.
+    rng = random.Random(5)
+    passage = [f"p{i}" for i in range(50)]
+    rows = []
+    for k in range(900):
+        words = passage + [f"{'ab'[k % 2]}{i}" for i in range(100)]
+        for place in rng.sample(range(150), rng.randint(1, 7)):
+            words[place] = f"new{rng.randrange(40)}"
+        rows.append((k, " ".join(words)))
+    sets, least = sets_and_groups(rows)
+    assert len(set(least.values())) > 100
+
+    compared = []
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda pairs, *more: compared.append(pairs.count()) or verified(pairs, *more))
+    found = near_duplicate_groups(docs_of(rows)).collect()
+    assert {r.doc_id: r.component_id for r in found} == least
+    # The first comparison is that with hubs.
+    assert sum(compared[1:]) < 5 * len(rows)
+
+
 def test_a_chain_of_near_duplicates_is_one_group(docs_of):
     # Each text moves on by 7 of 60 words: only neighbours are similar enough, so losing any link would split the group.
     found = near_duplicate_groups(docs_of([(k, " ".join(f"w{i}" for i in range(7 * k, 7 * k + 60))) for k in range(200)])).collect()

@@ -10,11 +10,13 @@ shares a prefix token under every one of several orders. The steps:
    ones come back. A document with too few shared shingles has no partner.
 2. Documents with equal sets become one class.
 3. Documents are compared with a few hubs among those that share their prefix
-   tokens, in turns while a group is large, which joins near copies at a cost in
-   proportion to their number.
-4. Pairs that still lie in different groups are found under every order,
-   intersected, and compared. So no link between groups is lost, and pairs within
-   a group aren't listed.
+   tokens, which joins most near copies at a cost in proportion to their number.
+4. Where many documents share a prefix token, they form a crowd around what most of
+   them hold. Documents close to it link to the closest one; any other link needs
+   two documents that depart from it in the same way, and those are few.
+5. Pairs that still lie in different groups, and not in one crowd, are found under
+   every order, intersected, and compared. So no link between groups is lost, and
+   pairs within a group aren't listed.
 """
 
 from __future__ import annotations
@@ -36,9 +38,7 @@ WIDTH = 5
 BUCKET_BYTES = 24 << 20
 #: Token orders: each sorts by how many documents hold a token, and breaks ties its own way.
 ORDERS = 3
-#: How often documents are compared with hubs at most, before all that is left is compared.
-TURNS = 4
-#: Different sets in a group beyond which another turn is worth its cost: pairs across groups grow with the square.
+#: Different sets that share a prefix token beyond which they form a crowd: their pairs grow with the square.
 CROWD = 300
 
 SETS = ", ".join(["doc_id long", "n_shingles long", "tokens array<long>", *(f"prefix{k} array<long>" for k in range(1, ORDERS))])
@@ -188,14 +188,11 @@ def _prefixes(classes: DataFrame, percent: int) -> DataFrame:
     return _with_tokens(classes, held, F.count("*") > 1)
 
 
-def _open_prefixes(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The prefixes without tokens that only one group holds.
-
-    Groups only ever grow together, so such a token can't lead to a link between two of them later.
-    """
+def _open_prefixes(prefixes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The prefixes without tokens that only one block holds: no pair within a block is looked for."""
     orders = F.posexplode(F.array(*(f"prefix{k}" for k in range(ORDERS)))).alias("rank", "prefix")
-    held = _grouped(prefixes, groups).select("doc_id", "component", orders).select("doc_id", "component", "rank", F.inline("prefix"))
-    return _with_tokens(prefixes, held, F.min("component") < F.max("component"))
+    held = prefixes.join(blocks, "doc_id").select("doc_id", "block", orders).select("doc_id", "block", "rank", F.inline("prefix"))
+    return _with_tokens(prefixes, held, F.min("block") < F.max("block"))
 
 
 def _with_tokens(documents: DataFrame, held: DataFrame, wanted: Column) -> DataFrame:
@@ -206,37 +203,86 @@ def _with_tokens(documents: DataFrame, held: DataFrame, wanted: Column) -> DataF
     return _saved(documents.select("doc_id", "n_shingles", "n_shared").join(own, "doc_id"), "shingle-prefixes")
 
 
-def _grouped(prefixes: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Adds each document's group so far (``component``): its own id if it has none."""
-    if groups is None:
-        return prefixes.withColumn("component", F.col("doc_id"))
-    return prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _posted(prefixes: DataFrame, order: int, *more: str) -> DataFrame:
+    """A row for each prefix token of a document under an order."""
+    return prefixes.select("doc_id", "n_shingles", "n_shared", *more, F.inline(f"prefix{order}"))
 
 
-def _posted(prefixes: DataFrame, groups: DataFrame | None, order: int) -> DataFrame:
-    """A row for each prefix token of a document under an order, with the document's group.
-
-    Groups are joined to documents, not to their many tokens.
-    """
-    return _grouped(prefixes, groups).select("doc_id", "n_shingles", "n_shared", "component", F.inline(f"prefix{order}"))
-
-
-def _hub_pairs(prefixes: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:
-    """Pairs of documents with a hub of one of their prefix tokens, if the two aren't in one group yet.
+def _hub_pairs(prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents with a hub of one of their prefix tokens.
 
     A token's hub is the document with the lowest hash among those that hold it,
-    another one for each order and turn.
+    another one for each order.
     """
     found = []
-    # The first turn finds most links; later ones look at one order each, which moves less.
-    for k in range(ORDERS) if turn == 0 else [turn % ORDERS]:
-        held = _posted(prefixes, groups, k).select("token", "doc_id", "n_shingles", "component")
-        hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn * ORDERS + k)), "doc_id", "n_shingles", "component")).alias("hub"))
-        found.append(held.join(hub, "token").where((F.col("component") != F.col("hub.component")) & _sizes_allow(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
+    for k in range(ORDERS):
+        held = _posted(prefixes, k).select("token", "doc_id", "n_shingles")
+        hub = held.groupBy("token").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(k)), "doc_id", "n_shingles")).alias("hub"))
+        found.append(held.join(hub, "token").where((F.col("doc_id") != F.col("hub.doc_id")) & _sizes_allow(F.col("n_shingles"), F.col("hub.n_shingles"), percent))
                      .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")))
     return reduce(DataFrame.union, found).distinct()
 
 
+def _blocks(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each document's group (``component``), and the crowd or else the group it is in (``block``, ``crowded``).
+
+    A crowd is named after the group that most holders of a common token are in. All
+    documents of a block are in one group, or the block is a crowd.
+    """
+    grouped = prefixes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    held = _posted(grouped, 0, "component").select("doc_id", "component", "token")
+    around = held.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(F.sum("n").alias("holders"), F.max(F.struct("n", "component"))["component"].alias("near"))
+    # The rarest of its common tokens says most about a document.
+    near = held.join(around.where(F.col("holders") > CROWD), "token").groupBy("doc_id").agg(F.min(F.struct("holders", "near"))["near"].alias("near")).checkpoint()
+    crowds = near.select(F.col("near").alias("block"), F.lit(True).alias("crowded")).distinct()
+    named = grouped.join(near, "doc_id", "left").select("doc_id", "component", F.coalesce("near", "component").alias("block"))
+    return _saved(named.join(crowds, "block", "left").select("doc_id", "component", "block", F.coalesce("crowded", F.lit(False)).alias("crowded")), "document-blocks")
+
+
+def _crowd_links(classes: DataFrame, crowded: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all documents of each crowd that are linked within it.
+
+    Sets are told by what sets them apart from the crowd's centre, the tokens that most
+    of it hold. Two sets differ by what sets each apart, less twice what both have in
+    common of that. So documents link if their weights add up to no more than
+    ``2 * (100 + percent)`` for each common difference. Without any, a document links to
+    the lightest one if it links at all; other links show in a common difference.
+    """
+    each = 2 * (100 + percent)
+    own = classes.join(crowded, "doc_id")
+    sizes = crowded.groupBy("block").agg(F.count("*").alias("size"))
+    common = own.select("block", F.explode("tokens").alias("token")).groupBy("block", "token").agg(F.count("*").alias("n")).join(sizes, "block").where("2 * n > size")
+    centres = _saved(common.groupBy("block").agg(F.collect_list("token").alias("centre")), "crowd-centres")
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    # Tokens count from 0, so those that a set lacks can be told by a negative number.
+    apart = F.concat(F.array_except("tokens", centre), F.transform(F.array_except(centre, "tokens"), lambda x: -1 - x))
+    weight = (100 + percent) * (F.col("n_shingles") - F.col("n_shared") + F.size("apart")) - (100 - percent) * F.col("n_shingles")
+    told = _saved(own.join(centres, "block", "left").withColumn("apart", apart).select("doc_id", "block", "component", weight.alias("weight"), "apart"), "crowd-differences")
+
+    lightest = told.groupBy("block").agg(F.min(F.struct("weight", "doc_id", "component")).alias("lightest"))
+    light = F.col("weight") + F.col("lightest.weight") <= 0
+    told = told.join(lightest, "block").withColumn("light", light)
+    sure = told.where("light and doc_id != lightest.doc_id").select(F.col("doc_id").alias("a"), F.col("lightest.doc_id").alias("b"))
+
+    # Light documents are in one group now, so one of a pair isn't light; that bounds what a pair must have in common.
+    least = F.greatest(F.lit(1), F.ceil((F.col("weight") + F.when(F.col("light"), -F.col("lightest.weight")).otherwise(F.col("lightest.weight"))) / each)).cast("int")
+    group = F.when(F.col("light"), F.col("lightest.component")).otherwise(F.col("component"))
+    held = told.select("doc_id", "block", "weight", "light", least.alias("least"), group.alias("component"), F.explode("apart").alias("token"))
+    shared = held.groupBy("block", "token").agg(F.count("*").alias("n"), (F.min("component") < F.max("component")).alias("open")).where("open").select("block", "token", "n")
+    of = ["doc_id", "block", "weight", "light", "least", "component"]
+    rare_first = held.join(shared, ["block", "token"]).groupBy(of).agg(F.array_sort(F.collect_list(F.struct("n", "token"))).alias("apart")).where(F.size("apart") >= F.col("least"))
+    posted = _saved(rare_first.select(*of, F.size("apart").alias("n_apart"), F.posexplode(F.slice("apart", F.lit(1), F.size("apart") - F.col("least") + 1)).alias("place", "at"))
+                    .select("block", "at.token", "doc_id", "component", "weight", "light", (F.col("n_apart") - F.col("place")).alias("rest")), "crowd-prefixes")
+    a, b = posted.where("not light").alias("a"), posted.alias("b")
+    pairs = a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.token") == F.col("b.token")) & (F.col("a.component") != F.col("b.component"))
+                   & (F.col("b.light") | (F.col("a.doc_id") < F.col("b.doc_id"))) & (each * F.least("a.rest", "b.rest") >= F.col("a.weight") + F.col("b.weight")))
+    return sure.union(_verified(pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), classes, percent))
+
+
+def _links(groups: DataFrame) -> DataFrame:
+    return groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+
+
 def _saved(table: DataFrame, name: str) -> DataFrame:
     """The table, written to the shared folder; smaller there than a checkpoint, which isn't compressed."""
     path = new_work_dir(table.sparkSession, name)
@@ -266,31 +312,27 @@ def near_duplicate_groups(documents: DataFrame, *, percent: int = 75) -> DataFra
     classes = _saved(shared.withColumn("n_shared", F.size("tokens")).join(copies.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi"), "shingle-classes")
     prefixes = _prefixes(classes, percent)
 
-    groups = None
-    for turn in range(TURNS):
-        found = _verified(_hub_pairs(prefixes, groups, turn, percent), classes, percent).checkpoint()
-        if found.isEmpty():
-            break
-        groups = components(found if groups is None else found.union(groups.select(F.col("component").alias("a"), F.col("node").alias("b")))).checkpoint()
-        if turn == 0:
-            prefixes = _open_prefixes(prefixes, groups)
-        if groups.groupBy("component").count().where(F.col("count") > CROWD).isEmpty():
-            break
-    if groups is None:
-        groups = components(found)
-
-    # What is left: pairs across groups that share a prefix token under every order.
+    groups = components(_verified(_hub_pairs(prefixes, percent), classes, percent)).checkpoint()
+    blocks = _blocks(prefixes, groups)
+    crowded = blocks.where("crowded").select("doc_id", "component", "block")
+    if not crowded.isEmpty():
+        groups = components(_links(groups).union(_crowd_links(classes, crowded, percent))).checkpoint()
+    blocks = blocks.select("doc_id", "block")
+    prefixes = _open_prefixes(prefixes, blocks)
+
+    # What is left: pairs across groups that share a prefix token under every order. Groups are joined to documents, not to their many tokens.
+    grouped = prefixes.join(blocks, "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     across = []
     for k in range(ORDERS):
-        held = _posted(prefixes, groups, k).select("token", "doc_id", "component", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
+        held = _posted(grouped, k, "component", "block").select("token", "doc_id", "component", "block", F.col("n_shingles").alias("n"), (F.col("n_shared") - F.col("place")).alias("rest"))
         a, b = held.alias("a"), held.alias("b")
         # After the first shared token, no more can be shared than the shorter rest of the two.
         enough = (100 + percent) * F.least("a.rest", "b.rest") >= percent * (F.col("a.n") + F.col("b.n"))
         across.append(a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.component") != F.col("b.component"))
-                             & enough & _sizes_allow(F.col("a.n"), F.col("b.n"), percent))
+                             & (F.col("a.block") != F.col("b.block")) & enough & _sizes_allow(F.col("a.n"), F.col("b.n"), percent))
                       .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
     further = _verified(reduce(lambda x, y: x.join(y, ["a", "b"], "left_semi"), across), classes, percent)
-    joined = components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(further))
+    joined = components(_links(groups).union(further))
 
     found = copies.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "doc_id", "class_id", F.coalesce("component", "class_id").alias("component_id"))
