@@ -89,17 +89,33 @@ def shared_shingles(documents: DataFrame, percent: int) -> DataFrame:
                                                               "home_ids": [to_planes(own[mine])], "home_sizes": [to_planes(sizes[mine])]})
             give_back()
 
+    def runs(differences: pa.Scalar) -> np.ndarray:
+        return np.cumsum(from_planes(differences, "u8"), dtype=np.uint64)
+
+    def among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Which hashes are among the wanted ones; both ascend."""
+        if not len(wanted):
+            return np.zeros(len(hashes), bool)
+        return wanted[np.minimum(np.searchsorted(wanted, hashes), len(wanted) - 1)] == hashes
+
     def share(rows: pa.Table) -> pa.Table:
         """Keeps the hashes that two documents or more have, and deals them out by document."""
-        hashes = np.concatenate([np.cumsum(from_planes(x, "u8"), dtype=np.uint64) for x in rows["hashes"]])
-        doc = np.concatenate([from_planes(i, "i8")[from_planes(k, "u2")] for i, k in zip(rows["ids"], rows["number"])])
+        # Most hashes stand in one document. Only hashes are sorted to find the others, and documents are looked up for those alone.
+        hashes = np.empty(sum(len(x.as_py()) for x in rows["hashes"]) // 8, np.uint64)
+        end = 0
+        for x in rows["hashes"]:
+            own = runs(x)
+            hashes[end : end + len(own)] = own
+            end += len(own)
+        hashes.sort()
+        twice = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+        del hashes
+        found = [(own[held], from_planes(i, "i8")[from_planes(k, "u2")[held]]) for x, i, k in zip(rows["hashes"], rows["ids"], rows["number"]) for own in [runs(x)] for held in [among(own, twice)]]
+        hashes, doc = np.concatenate([h for h, _ in found]), np.concatenate([d for _, d in found])
+        del found
         order = np.argsort(hashes)
         hashes, doc = hashes[order], doc[order]
         del order
-        # Most hashes stand in one document: what is left without them is far smaller.
-        again = np.concatenate([[False], hashes[1:] == hashes[:-1], [False]])
-        held_twice = again[:-1] | again[1:] if len(hashes) else np.zeros(0, bool)
-        hashes, doc = hashes[held_twice], doc[held_twice]
         begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
         count = np.diff(np.append(begins, len(hashes)))
         held = np.repeat(count, count).astype(np.uint32)
